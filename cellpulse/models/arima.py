@@ -80,7 +80,7 @@ def residuals(z: np.ndarray, phi: float, theta: float, big: float, c: float, sea
 def fit_arima_111(y: np.ndarray) -> dict:
     """CSS fit of ARIMA(1,1,1) with a constant on the differenced series."""
     z = np.diff(y)
-    (phi, theta, _), c = _search(z, 2, 0, grid=81, zooms=4)
+    (phi, theta, _), c = _search(z, 2, 0, grid=61, zooms=4)
     return {"phi": float(phi), "theta": float(theta), "c": c}
 
 

@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellpulse.operators.joins import null_safe_join
+
 DEFAULT_ACCURACY = 20_000
 _EPS = 1.0 / DEFAULT_ACCURACY
 # Bracket half-width in quantile units (several times the sketch's error).
@@ -38,21 +40,6 @@ _MARGIN = 4 * _EPS
 SMALL_GROUP = int(math.ceil(4.0 / (_MARGIN - _EPS)))
 
 
-def _keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` treating NULL keys as equal; keeps one copy of each key."""
-    if not keys:
-        return left.crossJoin(F.broadcast(right))
-    renamed = right.select(
-        *[F.col(k).alias(f"__r_{k}") for k in keys],
-        *[c for c in right.columns if c not in keys],
-    )
-    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
-    out = left.join(renamed, cond, how)
-    if how in ("right", "right_outer"):
-        out = out.withColumns({k: F.col(f"__r_{k}") for k in keys})
-    return out.drop(*[f"__r_{k}" for k in keys])
-
-
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -109,7 +96,7 @@ def exact_percentiles(
     )
 
     weighted = base.where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("w"))
-    joined = _keyed_join(weighted, brackets.where(n > 0), keys, "inner")
+    joined = null_safe_join(weighted, brackets.where(n > 0), keys, "inner")
     collapsed = (
         joined.where(F.col("hi").isNull() | (F.col("_v") <= F.col("hi")))
         .select(
@@ -133,7 +120,7 @@ def exact_percentiles(
         F.max(F.when(hit_lo, F.col("_v"))).alias("_vlo"),
         F.max(F.when(hit_hi, F.col("_v"))).alias("_vhi"),
     )
-    out = _keyed_join(brackets, picked, keys + ["idx"], "left")
+    out = null_safe_join(brackets, picked, keys + ["idx"], "left")
     result = F.when(
         F.col("n_values") > 0,
         F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("frac"),

@@ -20,6 +20,7 @@ from cellpulse.operators.trends import holdout
 from cellpulse.plans.common import HORIZON_DAYS, enriched_readings
 from cellpulse.plans.trends import GOV, governorate_user_load_series, user_load_series
 from cellpulse.sinks.runs import log_runs, run_store
+from cellpulse.sinks.workspace import materialize
 
 DETECTOR_FEATURES = ["prb_load_dl", "prb_load_ul", "dl_user_thrput", "avg_users"]
 CONTAMINATION = 0.01
@@ -91,7 +92,7 @@ def holdout_predictions(series: DataFrame, keys: list[str], models: list[str], n
     key_ddl = ", ".join(f"`{k}` {full.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_ddl}, model string, ds date, y double, yhat double, status string"
 
-    def per_group(key_values, pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_group(key_values, pdf):
         pdf = pdf.sort_values("ds").reset_index(drop=True)
         pdf["y"] = pdf["y"].astype(float)
         is_train = (pdf["split"] == "train").to_numpy()
@@ -118,7 +119,7 @@ def holdout_predictions(series: DataFrame, keys: list[str], models: list[str], n
             out.insert(0, k, v)
         return out[cols]
 
-    return full.groupBy(*keys).applyInPandas(per_group, schema)
+    return md.spread_groups(full, keys).groupBy(*keys).applyInPandas(per_group, schema)
 
 
 def compare_forecasters(series: DataFrame, keys: list[str], n_test: int = HORIZON_DAYS) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +161,12 @@ def compare_forecasters(series: DataFrame, keys: list[str], n_test: int = HORIZO
 def forecast_model_comparison(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every forecaster per governorate on the 14-day holdout: RMSE, rank, and a logged run each."""
     series = user_load_series(enriched_readings(spark, data_dir))
-    preds, scores = compare_forecasters(series, GOV)
+    preds, _ = compare_forecasters(series, GOV)
+    preds = materialize(preds)
+    scores = fc.rmse_by(preds, [*GOV, "model"]).withColumn(
+        "rank",
+        F.rank().over(Window.partitionBy(*GOV).orderBy(F.col("rmse").asc_nulls_last(), "model")).cast("int"),
+    )
     logged = log_runs(
         scores,
         store or run_store(spark),
@@ -206,7 +212,7 @@ def anomaly_model_comparison(spark: SparkSession, data_dir: str, store: str | No
     rows = _detector_input(spark, data_dir)
     iforest = md.detect_anomalies(rows, GOV, DETECTOR_FEATURES, md.isolation_forest_detector(), contamination=CONTAMINATION)
     autoenc = md.detect_anomalies(rows, GOV, DETECTOR_FEATURES, md.autoencoder_detector(), contamination=CONTAMINATION)
-    summary = compare_detectors(iforest, autoenc, GOV)
+    summary = materialize(compare_detectors(iforest, autoenc, GOV))
     per_model = summary.select(
         *GOV,
         F.explode(

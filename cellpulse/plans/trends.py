@@ -10,6 +10,7 @@ from cellpulse.operators.trends import daily_series, holdout, kpi_trend
 from cellpulse.plans.common import HORIZON_DAYS, enriched_readings
 from cellpulse.plans.sql import ENRICHED_READINGS_CTE
 from cellpulse.sinks.runs import log_runs, run_store
+from cellpulse.sinks.workspace import materialize
 
 GOV = ["governorate"]
 
@@ -74,7 +75,7 @@ def ar1_holdout_evaluation(spark: SparkSession, data_dir: str, store: str | None
     """Fit AR(1) on training days, score the 14-day holdout per governorate and
     log one run per governorate (parameters, RMSE, holdout predictions)."""
     series = governorate_user_load_series(spark, data_dir)
-    preds = fc.ar1_holdout_predictions(series, GOV, HORIZON_DAYS).withColumn("model", F.lit("ar1"))
+    preds = materialize(fc.ar1_holdout_predictions(series, GOV, HORIZON_DAYS).withColumn("model", F.lit("ar1")))
     scores = fc.rmse_by(preds, GOV).select(*GOV, F.lit("ar1").alias("model"), "rmse", "n")
     log_runs(
         scores,
@@ -136,3 +137,69 @@ SELECT governorate,
        count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n_pairs
 FROM pairs GROUP BY 1
 """
+_FIT_PAIRS = """
+, pairs AS (SELECT governorate, lag(y) OVER (PARTITION BY governorate ORDER BY ds) AS x, y FROM series),
+fit AS (
+  SELECT governorate,
+         CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) >= 2
+                   AND var_pop(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) > 0
+              THEN regr_slope(y, x) END AS phi,
+         regr_intercept(y, x) AS c0
+  FROM pairs GROUP BY 1),
+last AS (SELECT governorate, max(ds) AS t, arg_max(y, ds) AS y0 FROM series WHERE y IS NOT NULL GROUP BY 1),
+path AS (
+  SELECT l.governorate, 0 AS step, l.t, l.y0 AS v, f.phi, f.c0 FROM last l JOIN fit f USING (governorate)
+  UNION ALL
+  SELECT governorate, step + 1, t, CASE WHEN phi IS NULL THEN v ELSE c0 + phi * v END, phi, c0
+  FROM path WHERE step < 14)
+"""
+FORECAST_AR1_SQL = _SERIES.replace("WITH ", "WITH RECURSIVE ", 1) + _FIT_PAIRS + """
+SELECT governorate, 'ar1' AS model, CAST(t + step * INTERVAL 1 DAY AS DATE) AS ds, CAST(step AS INTEGER) AS step,
+       v AS yhat, CASE WHEN phi IS NULL THEN 'fallback' ELSE 'ok' END AS status
+FROM path WHERE step >= 1
+"""
+LINEAR_TREND_FORECAST_SQL = _SERIES + """
+, first AS (SELECT governorate, min(ds) AS f FROM series GROUP BY 1),
+pts AS (SELECT s.governorate, CAST(datediff('day', f.f, s.ds) AS DOUBLE) AS t, s.y
+        FROM series s JOIN first f USING (governorate) WHERE s.y IS NOT NULL),
+fit AS (
+  SELECT governorate, CASE WHEN count(*) >= 2 AND var_pop(t) > 0 THEN regr_slope(y, t) END AS b,
+         regr_intercept(y, t) AS a FROM pts GROUP BY 1),
+last AS (SELECT governorate, max(ds) AS t, arg_max(y, ds) AS y0 FROM series WHERE y IS NOT NULL GROUP BY 1),
+steps AS (SELECT unnest(range(1, 15)) AS step)
+SELECT l.governorate, 'linear_trend' AS model, CAST(l.t + s.step * INTERVAL 1 DAY AS DATE) AS ds,
+       CAST(s.step AS INTEGER) AS step,
+       CASE WHEN f.b IS NULL THEN l.y0
+            ELSE f.a + f.b * datediff('day', fi.f, CAST(l.t + s.step * INTERVAL 1 DAY AS DATE)) END AS yhat,
+       CASE WHEN f.b IS NULL THEN 'fallback' ELSE 'ok' END AS status
+FROM last l JOIN fit f USING (governorate) JOIN first fi USING (governorate), steps s
+"""
+AR1_HOLDOUT_EVALUATION_SQL = _SERIES.replace("WITH ", "WITH RECURSIVE ", 1) + """
+, full_split AS (
+  SELECT s.governorate, s.ds, s.y, p.split FROM series s LEFT JOIN split p USING (governorate, ds)),
+lagged AS (
+  SELECT governorate, ds, y, split,
+         lag(y) OVER (PARTITION BY governorate ORDER BY ds) AS x,
+         lag(split) OVER (PARTITION BY governorate ORDER BY ds) AS xs
+  FROM full_split),
+fit AS (
+  SELECT governorate,
+         CASE WHEN count(*) FILTER (WHERE split = 'train' AND xs = 'train') >= 2
+                   AND var_pop(x) FILTER (WHERE split = 'train' AND xs = 'train') > 0
+              THEN regr_slope(y, x) FILTER (WHERE split = 'train' AND xs = 'train') END AS phi,
+         regr_intercept(y, x) FILTER (WHERE split = 'train' AND xs = 'train') AS c0
+  FROM lagged GROUP BY 1),
+lt AS (SELECT governorate, max(ds) AS t, arg_max(y, ds) AS yt FROM split WHERE split = 'train' GROUP BY 1),
+test AS (
+  SELECT s.governorate, s.y, datediff('day', lt.t, s.ds) AS k
+  FROM split s JOIN lt USING (governorate) WHERE s.split = 'test'),
+path AS (
+  SELECT lt.governorate, 0 AS k, lt.yt AS v, f.phi, f.c0,
+         (SELECT max(k) FROM test WHERE test.governorate = lt.governorate) AS kmax
+  FROM lt JOIN fit f USING (governorate)
+  UNION ALL
+  SELECT governorate, k + 1, CASE WHEN phi IS NULL THEN v ELSE c0 + phi * v END, phi, c0, kmax
+  FROM path WHERE k < kmax)
+SELECT t.governorate, 'ar1' AS model, sqrt(avg(power(t.y - p.v, 2))) AS rmse, count(*) AS n
+FROM test t JOIN path p USING (governorate, k) GROUP BY 1
+"""

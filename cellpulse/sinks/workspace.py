@@ -13,24 +13,40 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "cellpulse.output.dir"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set only when the session has none."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
+    target = os.path.join(explicit, "checkpoints") if explicit else tempfile.mkdtemp(prefix="cellpulse-")
+    spark.sparkContext.setCheckpointDir(target)
+    return spark.sparkContext.getCheckpointDir() or target
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared output folder, set up locally only when unset."""
+    """The session's shared output folder: ``cellpulse.output.dir`` when set,
+    else the checkpoint folder (set up locally only when unset)."""
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if explicit:
-        return explicit
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint
-    local = tempfile.mkdtemp(prefix="cellpulse-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    return explicit or ensure_checkpoint_dir(spark)
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for output ``name``."""
     return os.path.join(shared_dir(spark), "cellpulse", name, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds several writes (a result plus its run logs):
+    without it every write would recompute expensive model fits. A reliable
+    checkpoint survives the loss of the executors that computed it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -49,7 +49,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        if math.isinf(v):
+            return v
+        return float(f"{v:.{digits}g}") + 0.0
     if hasattr(v, "asDict"):
         v = v.asDict()
     if isinstance(v, dict):
@@ -59,12 +61,12 @@ def _norm(v, digits: int):
     return v
 
 
-def normalise(rows, digits: int = 6) -> list[tuple]:
+def normalise(rows, digits: int = 9) -> list[tuple]:
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6):
+def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 9):
     got = normalise(spark_df.collect(), digits)
     want = normalise(duckdb_rows(data_dir, sql), digits)
     assert len(got) == len(want), (len(got), len(want))
