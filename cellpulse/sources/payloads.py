@@ -27,7 +27,9 @@ from cellpulse.functions.columns import is_bad_number_text, text_to_double
 from cellpulse.schema import COLUMN_NAMES, DOUBLE_COLUMNS, N_FIELDS, kpi_string_schema_ddl
 
 # CSV dialect of the export: comma-separated, double quotes, quotes doubled inside.
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# The parser is created per line; a small read buffer (lines are read past it
+# as needed) avoids allocating the default one-million-character buffer each time.
+CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
 # A quoted CSV field, used to count the separators that lie outside quotes.
 QUOTED_FIELD = r'"([^"]|"")*"'
 
@@ -102,27 +104,27 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     Adds ``_n_fields`` and ``_reject`` (NULL, 'field_count' or 'bad_number')
     so one parse serves both loading and rejection.
     """
-    parsed = lines.withColumn("_f", F.from_csv(F.col(line), kpi_string_schema_ddl(), CSV_OPTIONS))
-    # The 59 numeric fields go through one lambda over an array rather than 59
-    # copies of the same expression, which keeps the generated code small.
+    # explode(array(x)) yields x once per row and is an optimizer barrier:
+    # without it, predicate pushdown and project collapsing would copy the
+    # CSV parse into every one of the 68 field references, parsing each line
+    # dozens of times.
+    once = F.explode(F.array(F.from_csv(F.col(line), kpi_string_schema_ddl(), CSV_OPTIONS))).alias("_f")
+    parsed = lines.select(*lines.columns, once)
     texts = F.array(*[F.col(f"_f.`{c}`") for c in DOUBLE_COLUMNS])
-    parsed = parsed.select(
-        *lines.columns,
-        "_f",
-        F.transform(texts, text_to_double).alias("_d"),
-        F.exists(texts, is_bad_number_text).alias("_bad"),
-        field_count(F.col(line)).alias("_n_fields"),
+    checks = F.struct(
+        F.exists(texts, is_bad_number_text).alias("bad"),
+        field_count(F.col(line)).alias("n_fields"),
     )
-    reject = F.when(F.col("_n_fields") != F.lit(N_FIELDS), F.lit("field_count")).when(
-        F.col("_bad"), F.lit("bad_number")
+    parsed = parsed.select(*lines.columns, "_f", F.explode(F.array(checks)).alias("_c"))
+    reject = F.when(F.col("_c.n_fields") != F.lit(N_FIELDS), F.lit("field_count")).when(
+        F.col("_c.bad"), F.lit("bad_number")
     )
-    position = {c: i for i, c in enumerate(DOUBLE_COLUMNS)}
     typed = [
-        (F.col("_d")[position[c]] if c in position else F.col(f"_f.`{c}`")).alias(c)
+        (text_to_double(F.col(f"_f.`{c}`")) if c in DOUBLE_COLUMNS else F.col(f"_f.`{c}`")).alias(c)
         for c in COLUMN_NAMES
     ]
     keep = [c for c in lines.columns if c not in COLUMN_NAMES]
-    return parsed.select(*keep, *typed, "_n_fields", reject.alias("_reject"))
+    return parsed.select(*keep, *typed, F.col("_c.n_fields").alias("_n_fields"), reject.alias("_reject"))
 
 
 def parse_payloads(files: DataFrame, id_col: str = "file_id", payload: str = "payload") -> DataFrame:
