@@ -27,12 +27,24 @@ from cellpulse.sources import payloads
 
 
 def write_batch(files: DataFrame, batch_id: int, table: str, rejects: str) -> None:
-    """Parse, enrich and store one micro-batch of files (idempotent per batch id)."""
-    good, bad = payloads.split_rejects(files, id_col="file_path")
-    rows = enrich_readings(good)
-    cols = ["file_path", "line_no"] + [c for c in STORED_COLUMNS if c != "row_id"]
-    rows.select(*cols).write.mode("overwrite").partitionBy("day").parquet(os.path.join(table, f"batch_id={batch_id}"))
-    bad.write.mode("overwrite").parquet(os.path.join(rejects, f"batch_id={batch_id}"))
+    """Parse, enrich and store one micro-batch of files (idempotent per batch id).
+
+    The batch is parsed once and kept for its two writes (accepted rows and
+    rejects); if an executor holding it is lost, Spark re-reads the batch's
+    files, which the checkpoint still names.
+    """
+    parsed = payloads.parse_lines(payloads.clean_lines(files, id_col="file_path")).persist()
+    try:
+        good = parsed.where(F.col("_reject").isNull()).drop("line", "_n_fields", "_reject")
+        bad = parsed.where(F.col("_reject").isNotNull()).select(
+            "file_path", "line_no", "line", F.col("_reject").alias("reason")
+        )
+        rows = enrich_readings(good)
+        cols = ["file_path", "line_no"] + [c for c in STORED_COLUMNS if c != "row_id"]
+        rows.select(*cols).write.mode("overwrite").partitionBy("day").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        bad.write.mode("overwrite").parquet(os.path.join(rejects, f"batch_id={batch_id}"))
+    finally:
+        parsed.unpersist()
 
 
 def ingest_stream(
