@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.operators.quantiles import approx_percentiles, exact_median
+from cellpulse.operators.quantiles import approx_percentiles, exact_median, exact_percentiles
 
 OTHER_BUCKET = "Other"
 
@@ -50,30 +50,35 @@ def top_terms(
     Returns ``(bucket, is_other, alias, n_rows)``. Rows with a NULL key are in
     no bucket. "Other" takes the median of its raw rows, not a median of
     medians, and is omitted when empty. Only the ``n`` winners are broadcast,
-    a size fixed by ``n``; each bucket's median runs through the skew-safe
-    exact operator, since "Other" is by construction the largest group.
+    a size fixed by ``n``; the "Other" median runs through the skew-safe
+    exact operator as one group, since it is by construction the largest.
     """
     alias = alias or f"median_{metric}"
     keyed = df.where(F.col(key).isNotNull())
     per_key = median_by(keyed, key, metric, "_m", exact=exact, accuracy=accuracy)
-    winners = (
-        per_key.orderBy(F.col("_m").desc_nulls_last(), F.col(key).asc())
-        .limit(n)
-        .select(F.col(key).alias("_top_key"), F.lit(True).alias("_in_top"))
-    )
-    tagged = keyed.join(F.broadcast(winners), keyed[key] == winners["_top_key"], "left").select(
-        F.when(F.col("_in_top"), F.col(key)).otherwise(F.lit(OTHER_BUCKET)).alias("bucket"),
-        F.col("_in_top").isNull().alias("is_other"),
-        F.col(metric),
+    winners = per_key.orderBy(F.col("_m").desc_nulls_last(), F.col(key).asc()).limit(n)
+    top = winners.select(
+        F.col(key).alias("bucket"),
+        F.lit(False).alias("is_other"),
+        F.col("_m").alias(alias),
+        F.col("n_rows"),
     )
     if not other:
-        tagged = tagged.where(~F.col("is_other"))
+        return top
+    # The winners' medians are already known; only the rest needs a median,
+    # taken over its raw rows as one group.
+    rest = keyed.join(F.broadcast(winners.select(key)), key, "left_anti")
     if exact:
-        buckets = exact_median(tagged, ["bucket", "is_other"], metric, alias)
+        rest_median = exact_percentiles(rest, [], metric, [0.5])
     else:
-        q = approx_percentiles(tagged, ["bucket", "is_other"], metric, [0.5], accuracy)
-        buckets = q.select("bucket", "is_other", F.col("percentile").alias(alias), "n_values", "n_rows")
-    return buckets.select("bucket", "is_other", alias, "n_rows")
+        rest_median = approx_percentiles(rest, [], metric, [0.5], accuracy)
+    other_row = rest_median.where(F.col("n_rows") > 0).select(
+        F.lit(OTHER_BUCKET).alias("bucket"),
+        F.lit(True).alias("is_other"),
+        F.col("percentile").alias(alias),
+        F.col("n_rows"),
+    )
+    return top.unionByName(other_row)
 
 
 def order_buckets(df: DataFrame, metric: str) -> DataFrame:

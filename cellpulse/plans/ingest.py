@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.enrich import enrich_readings
 from cellpulse.sinks.ndjson import to_ndjson, write_ndjson
-from cellpulse.sinks.workspace import new_output_path
+from cellpulse.sinks.workspace import materialize, new_output_path
 from cellpulse.sources import payloads
 from cellpulse.sources.tables import cell_readings, kpi_files
 
@@ -43,8 +43,9 @@ def payload_documents(files: DataFrame) -> DataFrame:
 
 def process_payloads_to_ndjson(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Turn each payload into NDJSON documents, write them, and return them keyed
-    by ``(file_id, line_no)``."""
-    docs = payload_documents(kpi_files(spark, data_dir))
+    by ``(file_id, line_no)``. The documents are computed once (checkpointed in
+    the shared folder) and both the text files and the result read from there."""
+    docs = materialize(payload_documents(kpi_files(spark, data_dir)))
     write_ndjson(docs, output_path or new_output_path(spark, "payload_documents"))
     return docs
 
@@ -52,7 +53,7 @@ def process_payloads_to_ndjson(spark: SparkSession, data_dir: str, output_path:
 def export_index_documents(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Render loaded rows as index documents, write them as NDJSON, and return
     ``(row_id, document)``."""
-    docs = to_ndjson(enrich_readings(cell_readings(spark, data_dir)), ["row_id"])
+    docs = materialize(to_ndjson(enrich_readings(cell_readings(spark, data_dir)), ["row_id"]))
     write_ndjson(docs, output_path or new_output_path(spark, "index_documents"))
     return docs
 
