@@ -14,7 +14,7 @@ operator computes the same interpolated percentiles without that:
    groups skip the bracket and are ranked whole (they are small by definition).
 3. Values below the bracket collapse into one weighted row per group; values
    above it are dropped. Only the bracket's distinct values are ranked, with a
-   running sum of weights in a window that reuses the join's partitioning.
+   running sum of weights in a window partitioned by group.
 
 The result is the linearly interpolated percentile at position ``p * (n - 1)``
 of the ascending non-null values (repeats counted), the same definition as
@@ -95,37 +95,42 @@ def exact_percentiles(
         (pos - F.floor(pos)).alias("frac"),
     )
 
-    weighted = base.where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("w"))
-    joined = null_safe_join(weighted, brackets.where(n > 0), keys, "inner")
+    # Every group keeps at least one row through the pipeline: NULL values form
+    # an unranked row (kind 0), values below the bracket collapse into one
+    # ranked block (kind 1), values inside it are ranked one by one (kind 2),
+    # and values above it are dropped.
+    weighted = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("w"))
+    joined = null_safe_join(weighted, brackets, keys, "inner")
+    v = F.col("_v")
+    kind = (
+        F.when(v.isNull(), F.lit(0))
+        .when(F.col("lo").isNotNull() & (v < F.col("lo")), F.lit(1))
+        .otherwise(F.lit(2))
+    )
+    group_cols = [*keys, "idx", "p", "frac", "r_lo", "r_hi", "n_rows", "n_values"]
     collapsed = (
-        joined.where(F.col("hi").isNull() | (F.col("_v") <= F.col("hi")))
-        .select(
-            *keys,
-            "idx",
-            "r_lo",
-            "r_hi",
-            F.when(F.col("lo").isNull() | (F.col("_v") >= F.col("lo")), F.col("_v")).alias("_v"),
-            "w",
-        )
-        .groupBy(*keys, "idx", "r_lo", "r_hi", "_v")
+        joined.where(v.isNull() | F.col("hi").isNull() | (v <= F.col("hi")))
+        .select(*group_cols, kind.alias("_kind"), F.when(kind == 2, v).alias("_v"), "w")
+        .groupBy(*group_cols, "_kind", "_v")
         .agg(F.sum("w").alias("w"))
     )
-    win = Window.partitionBy(*keys, "idx").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+    ranked_w = F.when(F.col("_kind") > 0, F.col("w")).otherwise(F.lit(0))
+    win = Window.partitionBy(*keys, "idx").orderBy("_kind", "_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = collapsed.withColumn("_end", F.sum("w").over(win)).withColumn("_start", F.col("_end") - F.col("w"))
-    hit_lo = (F.col("r_lo") >= F.col("_start")) & (F.col("r_lo") < F.col("_end"))
-    hit_hi = (F.col("r_hi") >= F.col("_start")) & (F.col("r_hi") < F.col("_end"))
-    picked = ranked.groupBy(*keys, "idx").agg(
+    ranked = collapsed.withColumn("_end", F.sum(ranked_w).over(win)).withColumn("_start", F.col("_end") - ranked_w)
+    is_value = F.col("_kind") == 2
+    hit_lo = is_value & (F.col("r_lo") >= F.col("_start")) & (F.col("r_lo") < F.col("_end"))
+    hit_hi = is_value & (F.col("r_hi") >= F.col("_start")) & (F.col("r_hi") < F.col("_end"))
+    picked = ranked.groupBy(*group_cols).agg(
         F.max(F.when(hit_lo, F.col("_v"))).alias("_vlo"),
         F.max(F.when(hit_hi, F.col("_v"))).alias("_vhi"),
     )
-    out = null_safe_join(brackets, picked, keys + ["idx"], "left")
     result = F.when(
         F.col("n_values") > 0,
         F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("frac"),
     )
-    return out.select(*keys, "p", "n_rows", "n_values", result.alias("percentile"))
+    return picked.select(*keys, "p", "n_rows", "n_values", result.alias("percentile"))
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str | Column, alias: str = "median") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.operators.quantiles import approx_percentiles, exact_median, exact_percentiles
+from cellpulse.sinks.workspace import materialize
 
 OTHER_BUCKET = "Other"
 
@@ -56,7 +57,9 @@ def top_terms(
     alias = alias or f"median_{metric}"
     keyed = df.where(F.col(key).isNotNull())
     per_key = median_by(keyed, key, metric, "_m", exact=exact, accuracy=accuracy)
-    winners = per_key.orderBy(F.col("_m").desc_nulls_last(), F.col(key).asc()).limit(n)
+    # The n winners feed both the result and the "Other" filter; checkpointing
+    # them (n rows) keeps the per-key medians from being computed twice.
+    winners = materialize(per_key.orderBy(F.col("_m").desc_nulls_last(), F.col(key).asc()).limit(n))
     top = winners.select(
         F.col(key).alias("bucket"),
         F.lit(False).alias("is_other"),

@@ -160,7 +160,8 @@ def compare_forecasters(series: DataFrame, keys: list[str], n_test: int = HORIZO
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every forecaster per governorate on the 14-day holdout: RMSE, rank, and a logged run each."""
-    series = user_load_series(enriched_readings(spark, data_dir))
+    # The series (governorates x days) feeds every model branch: compute it once.
+    series = materialize(user_load_series(enriched_readings(spark, data_dir)))
     preds, _ = compare_forecasters(series, GOV)
     preds = materialize(preds)
     scores = fc.rmse_by(preds, [*GOV, "model"]).withColumn(

@@ -74,7 +74,7 @@ def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def ar1_holdout_evaluation(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit AR(1) on training days, score the 14-day holdout per governorate and
     log one run per governorate (parameters, RMSE, holdout predictions)."""
-    series = governorate_user_load_series(spark, data_dir)
+    series = materialize(governorate_user_load_series(spark, data_dir))
     preds = materialize(fc.ar1_holdout_predictions(series, GOV, HORIZON_DAYS).withColumn("model", F.lit("ar1")))
     scores = fc.rmse_by(preds, GOV).select(*GOV, F.lit("ar1").alias("model"), "rmse", "n")
     log_runs(
