@@ -122,17 +122,20 @@ def test_detectors_rank_planted_outliers_on_top(kind):
     assert np.sum(top >= 2000) >= 18
 
 
-def test_every_row_is_scored_including_null_groups(spark):
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0], ids=["broadcast", "salted_cogroup"])
+def test_every_row_is_scored_including_null_groups(spark, broadcast_bytes):
     rng = np.random.default_rng(9)
     # made-up readings: one big group, a small one, and a NULL group
     rows = [(i, "big" if i < 3000 else ("small" if i < 3050 else None), *map(float, rng.normal(size=4))) for i in range(3060)]
-    rows += [(5, "big", 0.0, 0.0, 0.0, 0.0)]  # a repeated row id
+    rows += [(5, "big", 0.0, 0.0, 0.0, None)]  # a repeated row id with a missing feature
     df = spark.createDataFrame(rows, "row_id long, governorate string, a double, b double, c double, d double")
     out = md.detect_anomalies(df, ["governorate"], ["a", "b", "c", "d"], md.isolation_forest_detector(trees=20),
-                              sample_rows=500, slice_rows=700)
+                              sample_rows=500, slice_rows=700, broadcast_bytes=broadcast_bytes)
     got = out.groupBy("governorate").count().collect()
     assert {r.governorate: r["count"] for r in got} == {"big": 3001, "small": 50, None: 10}
     assert out.where("score IS NULL").count() == 0
+    flagged = out.where("is_anomaly").count()
+    assert 0 < flagged < 0.05 * len(rows)
 
 
 def test_forecast_queries_cover_every_governorate(spark):
