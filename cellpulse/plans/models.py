@@ -179,30 +179,16 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str, store: str | N
     return logged.select(*GOV, "model", "rmse", "n", "rank", "run_id")
 
 
-def compare_detectors(scored_a: DataFrame, scored_b: DataFrame, keys: list[str], id_col: str = "row_id") -> DataFrame:
-    """Flag counts of two detectors per group and the overlap of their flags.
-
-    Copies of a row share its id and features, so each side is first reduced
-    to one row per id with its multiplicity; the join is then one-to-one.
-    """
-    def per_id(df: DataFrame, tag: str) -> DataFrame:
-        return df.groupBy(*keys, id_col).agg(
-            F.count(F.lit(1)).alias(f"_n_{tag}"), F.max(F.col("is_anomaly").cast("int")).alias(f"_f_{tag}")
-        )
-
-    a, b = per_id(scored_a, "a"), per_id(scored_b, "b")
-    cond = [a[k].eqNullSafe(b[k]) for k in keys] + [a[id_col] == b[id_col]]
-    j = a.join(b, cond, "full").select(
-        *[F.coalesce(a[k], b[k]).alias(k) for k in keys],
-        F.coalesce("_n_a", "_n_b").alias("_n"),
-        F.coalesce("_f_a", F.lit(0)).alias("_fa"),
-        F.coalesce("_f_b", F.lit(0)).alias("_fb"),
-    )
-    out = j.groupBy(*keys).agg(
-        F.sum("_n").alias("n_rows"),
-        F.sum(F.col("_n") * F.col("_fa")).alias("n_flagged_iforest"),
-        F.sum(F.col("_n") * F.col("_fb")).alias("n_flagged_autoencoder"),
-        F.sum(F.col("_n") * F.col("_fa") * F.col("_fb")).alias("n_flagged_both"),
+def compare_detectors(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Flag counts of the two detectors per group and the overlap of their flags,
+    from rows scored by both in one pass (one aggregate, no join of row sets)."""
+    fa = F.col("is_anomaly_iforest").cast("int")
+    fb = F.col("is_anomaly_autoencoder").cast("int")
+    out = scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(fa).alias("n_flagged_iforest"),
+        F.sum(fb).alias("n_flagged_autoencoder"),
+        F.sum(fa * fb).alias("n_flagged_both"),
     )
     either = F.col("n_flagged_iforest") + F.col("n_flagged_autoencoder") - F.col("n_flagged_both")
     return out.withColumn("jaccard", F.when(either > 0, F.col("n_flagged_both") / either))
@@ -210,10 +196,9 @@ def compare_detectors(scored_a: DataFrame, scored_b: DataFrame, keys: list[str],
 
 def anomaly_model_comparison(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Both detectors per governorate: flag counts, overlap, and one logged run per detector."""
-    rows = _detector_input(spark, data_dir)
-    iforest = md.detect_anomalies(rows, GOV, DETECTOR_FEATURES, md.isolation_forest_detector(), contamination=CONTAMINATION)
-    autoenc = md.detect_anomalies(rows, GOV, DETECTOR_FEATURES, md.autoencoder_detector(), contamination=CONTAMINATION)
-    summary = materialize(compare_detectors(iforest, autoenc, GOV))
+    both = {"iforest": md.isolation_forest_detector(), "autoencoder": md.autoencoder_detector()}
+    scored = md.detect_anomalies(_detector_input(spark, data_dir), GOV, DETECTOR_FEATURES, both, contamination=CONTAMINATION)
+    summary = materialize(compare_detectors(scored, GOV))
     per_model = summary.select(
         *GOV,
         F.explode(
