@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.enrich import enrich_readings
 from cellpulse.sinks.ndjson import to_ndjson, write_ndjson
+from cellpulse.sinks.table import read_kpi_table, write_kpi_table
 from cellpulse.sinks.workspace import new_output_path
 from cellpulse.sources import payloads
 from cellpulse.sources.tables import cell_readings, kpi_files
@@ -101,3 +102,17 @@ def quality_report(files: DataFrame) -> DataFrame:
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report of every file in ``kpi_files``."""
     return quality_report(kpi_files(spark, data_dir))
+
+
+def kpi_store_load(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Load every accepted payload line into the day-partitioned KPI table and
+    report the stored rows per day (``day`` NULL for rows without a valid date).
+
+    The count is read back from the written table, so it reflects what the
+    store holds, and a day filter on it prunes folders.
+    """
+    good, _ = payloads.split_rejects(kpi_files(spark, data_dir))
+    path = table_path or new_output_path(spark, "kpi_store")
+    write_kpi_table(enrich_readings(good), path)
+    stored = read_kpi_table(spark, path)
+    return stored.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -138,3 +138,12 @@ def test_quality_report_adds_up(spark):
 
 def test_column_names_are_unique():
     assert len(set(COLUMN_NAMES)) == len(COLUMN_NAMES) == 68
+
+
+def test_store_load_counts_every_accepted_line(spark):
+    d = scale_dir("odd")
+    files = _files("odd")
+    accepted = sum(1 for f in files for _, ln in pm.data_lines(f["payload"]) if not pm.reject_reason(ln))
+    per_day = ingest.kpi_store_load(spark, d).collect()
+    assert sum(r.n_rows for r in per_day) == accepted
+    assert len({r.day for r in per_day}) == len(per_day)
