@@ -41,12 +41,16 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "cellpulse", name, uuid.uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
-
-    Used where one result feeds several writes (a result plus its run logs):
-    without it every write would recompute expensive model fits. A reliable
-    checkpoint survives the loss of the executors that computed it.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Compute ``df`` once into a new table in the shared folder and read it back.
+
+    Used where one result feeds several consumers (a result plus its run logs,
+    both branches of a ranking): without it each consumer would recompute
+    expensive model fits. The written table cuts the lineage, survives the
+    loss of the executors that computed it, and costs a single job (a
+    checkpoint of an uncached plan would compute it twice).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
