@@ -1,4 +1,4 @@
-"""Row-level enrichment of KPI records: the service's transform as DataFrame steps.
+"""Row-level enrichment of KPI records as DataFrame steps.
 
 ``enrich_readings`` is the whole transform (fill coordinates, attach a geo point,
 parse the day, null out non-finite KPIs). Every step is a narrow projection, so

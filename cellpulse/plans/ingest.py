@@ -2,7 +2,7 @@
 the quality report.
 
 These plans read ``kpi_files`` (one row per delivered file, the payload as
-text) and apply the service's rules through :mod:`cellpulse.sources.payloads`.
+text) and apply the ingest rules of :mod:`cellpulse.sources.payloads`.
 Everything per file stays on the task that reads the file; only the quality
 report groups lines back to their file.
 """

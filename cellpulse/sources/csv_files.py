@@ -1,7 +1,7 @@
-"""KPI CSV export files read from a folder, with the service's rules.
+"""KPI CSV export files read from a folder, with the payload ingest rules.
 
 Each file is read whole (``wholetext``), which keeps a file's header detection
-on one task exactly as the service applies it per request; export files are
+on one task, exactly as for a delivered payload; export files are
 small (a governorate-day each), and files are spread over tasks. The file path
 becomes the batch key, so the payload pipeline (:mod:`cellpulse.sources.payloads`)
 applies unchanged.

@@ -6,7 +6,7 @@ file's own row, so they run in the scan's stage with no shuffle; only the final
 explode turns a file into one row per line. A payload is never sent through
 the driver, and a large file is processed by the task that reads it.
 
-Rules, as the processing service applies them:
+Ingest rules:
 
 * lines split at LF; one CR before an LF (or at the very end) is removed; a
   final LF adds no line; line numbers count physical lines from 1;
