@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellpulse.functions.geo import tile_x, tile_y, within_bounds
 from cellpulse.operators.quantiles import exact_percentiles
 
 
@@ -77,3 +78,31 @@ def geo_bounds(df: DataFrame, keys: Sequence[str] = (), lat: str = "latitude", l
         F.count_if(known).alias("n_points"),
     ]
     return df.groupBy(*keys).agg(*aggs)
+
+
+def with_tile(df: DataFrame, zoom: int, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Add ``zoom``, ``tile_x`` and ``tile_y``: the Web Mercator tile of each point."""
+    return df.withColumns(
+        {"zoom": F.lit(zoom).cast("int"), "tile_x": tile_x(lon, zoom), "tile_y": tile_y(lat, zoom)}
+    )
+
+
+def within_viewport(
+    df: DataFrame, west: float, south: float, east: float, north: float, lat: str = "latitude", lon: str = "longitude"
+) -> DataFrame:
+    """Keep points inside the box (edges included; ``west > east`` crosses the antimeridian)."""
+    return df.where(within_bounds(lat, lon, west, south, east, north))
+
+
+def map_points(
+    df: DataFrame,
+    fields: Sequence[str],
+    where=None,
+    lat: str = "latitude",
+    lon: str = "longitude",
+) -> DataFrame:
+    """A point layer: position plus ``fields`` for every row passing ``where``
+    (a Column or SQL text; ``None`` keeps every row)."""
+    if where is not None:
+        df = df.where(where)
+    return df.select(lat, lon, *fields)

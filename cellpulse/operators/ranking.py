@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.operators.quantiles import approx_percentiles, exact_median, exact_percentiles
@@ -105,3 +105,26 @@ def latest_per_key(
     packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_by)], *[F.col(f) for f in fields])
     best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_best"))
     return best.select(key, *[F.col(f"_best.{f}").alias(f) for f in fields])
+
+
+def top_hits(df: DataFrame, key: str, order_by: Sequence[Column], n: int = 1) -> DataFrame:
+    """The first ``n`` rows of each non-null ``key`` in descending ``order_by``
+    order (put a unique column last to break ties).
+
+    ``n = 1`` uses :func:`latest_per_key` (a partial aggregate). Larger ``n``
+    uses ``row_number`` with a limit, which Spark applies on every task before
+    the shuffle, so a busy key ships at most ``n`` rows per task.
+    """
+    keyed = df.where(F.col(key).isNotNull())
+    if n == 1:
+        fields = [c for c in df.columns if c != key]
+        return latest_per_key(keyed, key, list(order_by), fields).select(*df.columns)
+    w = Window.partitionBy(key).orderBy(*[c.desc() for c in order_by])
+    return keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+
+
+def rank_models(scores: DataFrame, keys: Sequence[str], metric: str = "rmse", model: str = "model") -> DataFrame:
+    """Rank models within each group by ``metric`` (lowest first, NULL last,
+    ties by model name): adds ``rank``. Groups hold one row per model."""
+    w = Window.partitionBy(*keys).orderBy(F.col(metric).asc_nulls_last(), F.col(model))
+    return scores.withColumn("rank", F.rank().over(w).cast("int"))

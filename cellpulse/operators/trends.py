@@ -23,6 +23,9 @@ def _not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
+_AGGREGATES = {"avg": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
+
+
 def kpi_trend(
     df: DataFrame,
     keys: Sequence[str],
@@ -30,21 +33,36 @@ def kpi_trend(
     grain: str = "day",
     day: str = "day",
     alias: str | None = None,
+    agg: str = "avg",
+    fill: bool = False,
 ) -> DataFrame:
-    """Mean of ``metric`` and row count per key and time bucket (no gap filling).
+    """Aggregate of ``metric`` and row count per key and time bucket.
 
     ``grain`` is ``"day"`` (bucket column ``day``) or ``"week"`` (``week_start``,
-    the Monday on or before the day). Rows with a NULL key or day are left out.
+    the Monday on or before the day); ``agg`` is avg, sum, min, max or count.
+    Rows with a NULL key or day are left out. With ``fill`` every bucket from
+    a key's first to its last one is present, missing ones with NULL metric
+    and ``n_rows`` 0 (a calendar per key, bounded by keys times buckets).
     """
-    alias = alias or f"avg_{metric}"
+    alias = alias or f"{agg}_{metric}"
     if grain == "day":
-        bucket = F.col(day).alias("day")
+        bucket_name, bucket, step = "day", F.col(day), 1
     elif grain == "week":
-        bucket = week_start(day).alias("week_start")
+        bucket_name, bucket, step = "week_start", week_start(day), 7
     else:
         raise ValueError(f"unknown grain {grain!r}")
     kept = df.where(_not_null([*keys, day]))
-    return kept.groupBy(*keys, bucket).agg(F.avg(metric).alias(alias), F.count(F.lit(1)).alias("n_rows"))
+    out = kept.groupBy(*keys, bucket.alias(bucket_name)).agg(
+        _AGGREGATES[agg](metric).alias(alias), F.count(F.lit(1)).alias("n_rows")
+    )
+    if not fill:
+        return out
+    span = out.groupBy(*keys).agg(F.min(bucket_name).alias("_first"), F.max(bucket_name).alias("_last"))
+    calendar = span.select(
+        *keys, F.explode(F.sequence("_first", "_last", F.expr(f"INTERVAL {step} DAYS"))).alias(bucket_name)
+    )
+    filled = calendar.join(out, [*keys, bucket_name], "left")
+    return filled.select(*keys, bucket_name, alias, F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows"))
 
 
 def daily_series(df: DataFrame, keys: Sequence[str], value: str, day: str = "day") -> DataFrame:

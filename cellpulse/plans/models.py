@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators import forecast as fc
 from cellpulse.operators import models as md
+from cellpulse.operators.ranking import rank_models
 from cellpulse.operators.trends import holdout
 from cellpulse.plans.common import HORIZON_DAYS, enriched_readings
 from cellpulse.plans.trends import GOV, governorate_user_load_series, user_load_series
@@ -153,9 +154,7 @@ def compare_forecasters(series: DataFrame, keys: list[str], n_test: int = HORIZO
         F.when(F.col("_b").isNotNull(), F.lit("ok")).otherwise(F.lit("fallback")).alias("status"),
     )
     all_preds = preds.unionByName(ar1).unionByName(naive).unionByName(trend)
-    scores = fc.rmse_by(all_preds, [*keys, "model"])
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.col("rmse").asc_nulls_last(), "model"))
-    return all_preds, scores.withColumn("rank", rank.cast("int"))
+    return all_preds, rank_models(fc.rmse_by(all_preds, [*keys, "model"]), keys)
 
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -164,10 +163,7 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str, store: str | N
     series = materialize(user_load_series(enriched_readings(spark, data_dir)))
     preds, _ = compare_forecasters(series, GOV)
     preds = materialize(preds)
-    scores = fc.rmse_by(preds, [*GOV, "model"]).withColumn(
-        "rank",
-        F.rank().over(Window.partitionBy(*GOV).orderBy(F.col("rmse").asc_nulls_last(), "model")).cast("int"),
-    )
+    scores = rank_models(fc.rmse_by(preds, [*GOV, "model"]), GOV)
     logged = log_runs(
         scores,
         store or run_store(spark),

@@ -22,12 +22,12 @@ def user_load_series(readings: DataFrame) -> DataFrame:
 
 def daily_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean downlink load and row count per governorate."""
-    return kpi_trend(enriched_readings(spark, data_dir), GOV, "prb_load_dl", "day")
+    return kpi_trend(enriched_readings(spark, data_dir), GOV, "prb_load_dl", "day", alias="avg_prb_load_dl")
 
 
 def weekly_governorate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Monday-based) mean downlink load and row count per governorate."""
-    return kpi_trend(enriched_readings(spark, data_dir), GOV, "prb_load_dl", "week")
+    return kpi_trend(enriched_readings(spark, data_dir), GOV, "prb_load_dl", "week", alias="avg_prb_load_dl")
 
 
 def cell_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,17 @@ def test_iso_day_does_not_follow_session_time_zone(spark, tz):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ["2024-03-07T00:00:00.000Z", None, None, None, None]
+
+
+def test_trend_fill_and_top_hits(spark):
+    from cellpulse.operators.ranking import top_hits
+    from cellpulse.operators.trends import kpi_trend
+
+    rows = [("g", dt.date(2024, 1, 1), 1.0), ("g", dt.date(2024, 1, 3), 3.0), ("g", dt.date(2024, 1, 3), 5.0), (None, dt.date(2024, 1, 2), 9.0)]
+    df = spark.createDataFrame(rows, "governorate string, day date, v double")
+    got = sorted(tuple(r) for r in kpi_trend(df, ["governorate"], "v", agg="max", fill=True).collect())
+    assert got == [("g", dt.date(2024, 1, 1), 1.0, 1), ("g", dt.date(2024, 1, 2), None, 0), ("g", dt.date(2024, 1, 3), 5.0, 2)]
+    top2 = top_hits(df, "governorate", [F.col("v")], n=2).collect()
+    assert sorted(r.v for r in top2) == [3.0, 5.0]
+    top1 = top_hits(df, "governorate", [F.col("v")], n=1).collect()
+    assert [r.v for r in top1] == [5.0]
