@@ -64,35 +64,42 @@ def quality_report(files: DataFrame) -> DataFrame:
     """Per dropped file: status and data lines, accepted and rejected lines by
     reason, and accepted lines lacking a day or a position.
 
-    Line outcomes are counted with one grouped aggregation (map-side partial
-    counts, one small row per file after the shuffle) and joined to the
-    per-file statistics, which need no shuffle of their own.
+    One pass over the payloads: every physical line is classified (blank,
+    header, data and, for data, its reject reason and enriched day and
+    position) and counted per file with one grouped aggregation, whose
+    map-side partial counts leave about one small row per file and task.
+    Files without any line (empty payloads) come back through the join with
+    the file list and count as empty.
     """
-    stats = payloads.batch_stats(files)
-    parsed = payloads.parse_lines(payloads.clean_lines(files))
-    enriched = enrich_readings(parsed)
-    accepted = F.col("_reject").isNull()
-    per_file = enriched.groupBy("file_id").agg(
-        F.count_if(F.col("_reject") == "field_count").alias("n_field_count"),
-        F.count_if(F.col("_reject") == "bad_number").alias("n_bad_number"),
+    split = payloads.split_payload_lines(files.select("file_id", "payload"))
+    lines = split.select("file_id", "_header", F.posexplode("_lines").alias("_pos", "line"))
+    blank = ~F.col("line").rlike(r"\S")
+    header = ~blank & (F.col("line") == F.col("_header"))
+    parsed = enrich_readings(payloads.parse_lines(lines.withColumn("_blank", blank).withColumn("_is_header", header)))
+    data = ~F.col("_blank") & ~F.col("_is_header")
+    accepted = data & F.col("_reject").isNull()
+    per_file = parsed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("_blank")).alias("n_blank"),
+        F.count_if(data).alias("n_data"),
+        F.count_if(data & (F.col("_reject") == "field_count")).alias("n_field_count"),
+        F.count_if(data & (F.col("_reject") == "bad_number")).alias("n_bad_number"),
         F.count_if(accepted & F.col("day").isNull()).alias("n_null_day"),
         F.count_if(accepted & ~F.col("has_location")).alias("n_no_location"),
     )
     meta = files.select("file_id", "file_name", "arrived_at")
-    joined = meta.join(stats, "file_id").join(per_file, "file_id", "left")
+    joined = meta.join(per_file, "file_id", "left")
     zero = F.lit(0).cast("bigint")
-    out = joined.select(
-        "file_id",
-        "file_name",
-        "arrived_at",
-        "status",
-        "n_data",
-        F.coalesce("n_field_count", zero).alias("n_field_count"),
-        F.coalesce("n_bad_number", zero).alias("n_bad_number"),
-        F.coalesce("n_null_day", zero).alias("n_null_day"),
-        F.coalesce("n_no_location", zero).alias("n_no_location"),
+    counts = ["n_lines", "n_blank", "n_data", "n_field_count", "n_bad_number", "n_null_day", "n_no_location"]
+    out = joined.select("file_id", "file_name", "arrived_at", *[F.coalesce(c, zero).alias(c) for c in counts])
+    status = (
+        F.when(F.col("n_lines") == F.col("n_blank"), F.lit("empty"))
+        .when(F.col("n_data") == 0, F.lit("header_only"))
+        .otherwise(F.lit("rows"))
+    )
+    out = out.withColumn("status", status).withColumn(
+        "n_accepted", F.col("n_data") - F.col("n_field_count") - F.col("n_bad_number")
     )
-    out = out.withColumn("n_accepted", F.col("n_data") - F.col("n_field_count") - F.col("n_bad_number"))
     return out.select(
         "file_id", "file_name", "arrived_at", "status", "n_data", "n_accepted",
         "n_field_count", "n_bad_number", "n_null_day", "n_no_location",

@@ -74,3 +74,20 @@ def typed_row(line: str) -> dict:
             text = None
         out[name] = to_double(text) if name in DOUBLE_COLUMNS else text
     return out
+
+
+def day_of(text):
+    """The strict MM-dd-yyyy date, or None."""
+    import datetime as dt
+
+    if text is None or not re.fullmatch(r"[0-9]{2}-[0-9]{2}-[0-9]{4}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%m-%d-%Y").date()
+    except ValueError:
+        return None
+
+
+def located(row: dict) -> bool:
+    lat, lon = row["latitude"], row["longitude"]
+    return lat is not None and lon is not None and not math.isnan(lat) and not math.isnan(lon)

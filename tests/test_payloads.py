@@ -134,6 +134,9 @@ def test_quality_report_adds_up(spark):
         assert r.n_field_count == reasons.count("field_count")
         assert r.n_bad_number == reasons.count("bad_number")
         assert r.n_accepted == len(data) - r.n_field_count - r.n_bad_number
+        typed = [pm.typed_row(ln) for _, ln in data if not pm.reject_reason(ln)]
+        assert r.n_null_day == sum(pm.day_of(t["date_raw"]) is None for t in typed)
+        assert r.n_no_location == sum(not pm.located(t) for t in typed)
 
 
 def test_column_names_are_unique():
