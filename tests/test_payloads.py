@@ -8,6 +8,8 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 import payload_model as pm
 from cellpulse.plans import ingest
@@ -150,3 +152,45 @@ def test_store_load_counts_every_accepted_line(spark):
     per_day = ingest.kpi_store_load(spark, d).collect()
     assert sum(r.n_rows for r in per_day) == accepted
     assert len({r.day for r in per_day}) == len(per_day)
+
+
+# Building blocks for generated payloads; every line is made up for the test.
+_PIECES = [
+    HEADER,
+    _line(),
+    _line(cell_name="L0000002_07", prb_load_dl="55.25"),
+    _line(prb_load_dl="NaN", avg_users="Inf"),
+    _line(prb_load_dl="5%"),
+    _line(enodeb_name='"ENB, with comma"'),
+    _line() + ",extra",
+    _line().rsplit(",", 1)[0],
+    "",
+    "   ",
+    "\t",
+    "\x0b",
+    " " + HEADER,
+]
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(st.lists(st.sampled_from(range(len(_PIECES))), max_size=8), min_size=1, max_size=6),
+    st.sampled_from(["\n", "\r\n"]),
+    st.booleans(),
+)
+def test_generated_payloads_follow_the_rules(spark, files, eol, final_eol):
+    rows = []
+    for i, picks in enumerate(files):
+        text = eol.join(_PIECES[j] for j in picks)
+        if picks and final_eol:
+            text += eol
+        rows.append((i, text))
+    df = spark.createDataFrame(rows, "file_id long, payload string")
+    stats = sorted(tuple(r) for r in payloads.batch_stats(df).collect())
+    assert stats == sorted((fid,) + pm.stats(p) for fid, p in rows)
+    lines = sorted(tuple(r) for r in payloads.clean_lines(df).collect())
+    assert lines == sorted((fid, n, ln) for fid, p in rows for n, ln in pm.data_lines(p))
+    _, rejects = payloads.split_rejects(df)
+    got = sorted((r.file_id, r.line_no, r.reason) for r in rejects.collect())
+    want = sorted((fid, n, pm.reject_reason(ln)) for fid, p in rows for n, ln in pm.data_lines(p) if pm.reject_reason(ln))
+    assert got == want
