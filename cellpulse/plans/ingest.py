@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellpulse.functions.enrich import enrich_readings
 from cellpulse.sinks.ndjson import to_ndjson, write_ndjson
 from cellpulse.sinks.table import read_kpi_table, write_kpi_table
-from cellpulse.sinks.workspace import new_output_path
+from cellpulse.sinks.workspace import materialize, new_output_path
 from cellpulse.sources import payloads
 from cellpulse.sources.tables import cell_readings, kpi_files
 
@@ -44,10 +44,10 @@ def payload_documents(files: DataFrame) -> DataFrame:
 
 def process_payloads_to_ndjson(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Turn each payload into NDJSON documents, write them, and return them keyed
-    by ``(file_id, line_no)``. The text files are the product and are written
-    once; the returned frame is lazy (it recomputes only if it is read), which
-    is cheaper at scale than checkpointing every document a second time."""
-    docs = payload_documents(kpi_files(spark, data_dir))
+    by ``(file_id, line_no)``. Parsing and JSON encoding run once: the keyed
+    documents are written to the shared folder, and both the NDJSON files and
+    the returned frame are read from there."""
+    docs = materialize(payload_documents(kpi_files(spark, data_dir)), "payload_documents_keyed")
     write_ndjson(docs, output_path or new_output_path(spark, "payload_documents"))
     return docs
 
@@ -55,7 +55,7 @@ def process_payloads_to_ndjson(spark: SparkSession, data_dir: str, output_path:
 def export_index_documents(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Render loaded rows as index documents, write them as NDJSON, and return
     ``(row_id, document)``."""
-    docs = to_ndjson(enrich_readings(cell_readings(spark, data_dir)), ["row_id"])
+    docs = materialize(to_ndjson(enrich_readings(cell_readings(spark, data_dir)), ["row_id"]), "index_documents_keyed")
     write_ndjson(docs, output_path or new_output_path(spark, "index_documents"))
     return docs
 
