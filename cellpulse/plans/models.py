@@ -27,34 +27,29 @@ DETECTOR_FEATURES = ["prb_load_dl", "prb_load_ul", "dl_user_thrput", "avg_users"
 CONTAMINATION = 0.01
 
 
-def _forecast(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    series = governorate_user_load_series(spark, data_dir)
-    return md.run_forecaster(series, GOV, name, md.FORECASTERS[name], HORIZON_DAYS)
-
-
 def seasonal_ar1_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-day forecast from an AR(1) on weekly differences, per governorate."""
-    return _forecast(spark, data_dir, "seasonal_ar1")
+    return md.forecast_seasonal_ar1(governorate_user_load_series(spark, data_dir), GOV, HORIZON_DAYS)
 
 
 def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA(1,1,1) by conditional least squares, 14 days ahead, per governorate."""
-    return _forecast(spark, data_dir, "arima_1_1_1")
+    return md.forecast_arima(governorate_user_load_series(spark, data_dir), GOV, HORIZON_DAYS)
 
 
 def forecast_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal ARIMA(1,1,1)(0,1,1) with a weekly season, 14 days ahead."""
-    return _forecast(spark, data_dir, "sarima_1_1_1_0_1_1_7")
+    return md.forecast_sarima(governorate_user_load_series(spark, data_dir), GOV, HORIZON_DAYS)
 
 
 def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piecewise-linear trend plus weekly Fourier seasonality, 14 days ahead."""
-    return _forecast(spark, data_dir, "additive")
+    return md.forecast_additive(governorate_user_load_series(spark, data_dir), GOV, HORIZON_DAYS)
 
 
 def forecast_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """LSTM on 7-day lagged windows, rolled forward 14 days, per governorate."""
-    return _forecast(spark, data_dir, "lstm")
+    return md.forecast_lstm(governorate_user_load_series(spark, data_dir), GOV, HORIZON_DAYS)
 
 
 def _detector_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,18 +58,12 @@ def _detector_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation Forest score and flag for every KPI row, fitted per governorate."""
-    return md.detect_anomalies(
-        _detector_input(spark, data_dir), GOV, DETECTOR_FEATURES, md.isolation_forest_detector(),
-        contamination=CONTAMINATION,
-    )
+    return md.isolation_forest(_detector_input(spark, data_dir), GOV, DETECTOR_FEATURES, contamination=CONTAMINATION)
 
 
 def autoencoder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autoencoder reconstruction-error score and flag for every KPI row, per governorate."""
-    return md.detect_anomalies(
-        _detector_input(spark, data_dir), GOV, DETECTOR_FEATURES, md.autoencoder_detector(),
-        contamination=CONTAMINATION,
-    )
+    return md.autoencoder_scores(_detector_input(spark, data_dir), GOV, DETECTOR_FEATURES, contamination=CONTAMINATION)
 
 
 # ------------------------------------------------------------- comparisons
