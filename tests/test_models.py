@@ -146,3 +146,15 @@ def test_forecast_queries_cover_every_governorate(spark):
     for q in [models.forecast_arima, models.seasonal_ar1_forecast]:
         out = q(spark, d)
         assert out.count() == 14 * n_gov
+
+
+def test_detector_scores_repeat_across_runs_and_partitionings(spark):
+    rng = np.random.default_rng(21)
+    # made-up readings for two groups
+    rows = [(i, "g1" if i % 3 else "g2", *map(float, rng.normal(size=4))) for i in range(2000)]
+    df = spark.createDataFrame(rows, "row_id long, governorate string, a double, b double, c double, d double")
+    det = md.autoencoder_detector(epochs=50)
+    one = {r.row_id: r.score for r in md.detect_anomalies(df.repartition(3), ["governorate"], ["a", "b", "c", "d"], det, sample_rows=300).collect()}
+    two = {r.row_id: r.score for r in md.detect_anomalies(df.repartition(7), ["governorate"], ["a", "b", "c", "d"], det, sample_rows=300).collect()}
+    assert one.keys() == two.keys()
+    assert all(one[k] == pytest.approx(two[k], rel=1e-9) for k in one)
