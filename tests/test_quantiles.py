@@ -84,3 +84,17 @@ def test_latest_per_key_prefers_dated_rows_then_row_id(spark):
     order = [F.col("day").isNotNull(), F.col("day"), F.col("row_id")]
     got = {r.cell_name: r.row_id for r in latest_per_key(df, "cell_name", order, ["row_id"]).collect()}
     assert got == {"c": 3, "d": 5}
+
+
+def test_salted_bracket_join_gives_the_same_percentiles(spark, monkeypatch):
+    import cellpulse.operators.quantiles as q
+
+    rng = np.random.default_rng(12)
+    rows = [("hot", float(v)) for v in rng.normal(0, 1, SMALL_GROUP + 3000)]
+    rows += [(f"k{i % 40}", float(v)) for i, v in enumerate(rng.integers(0, 50, 2000))]
+    rows += [(None, 1.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    broadcast = sorted((tuple(r) for r in q.exact_percentiles(df, ["k"], "v", [0.5, 0.9]).collect()), key=repr)
+    monkeypatch.setattr(q, "BROADCAST_BRACKET_ROWS", 0)
+    salted = sorted((tuple(r) for r in q.exact_percentiles(df, ["k"], "v", [0.5, 0.9]).collect()), key=repr)
+    assert salted == broadcast
