@@ -12,9 +12,10 @@ operator computes the same interpolated percentiles without that:
    ``n / accuracy``; the bracket is widened by a margin that provably covers the
    target ranks once a group holds ``SMALL_GROUP`` values or more. Smaller
    groups skip the bracket and are ranked whole (they are small by definition).
-3. The brackets (one row per group and probability, counted) are broadcast
-   when small, so value counts are filtered where they are; beyond that bound
-   the join is salted by a hash of the value, so a hot group is still spread.
+3. The join of value counts with the brackets is salted by a hash of the
+   value: small bracket tables are broadcast by adaptive execution after its
+   runtime size check, large ones are shuffled on (group, salt), so a hot
+   group is spread either way.
    Values below the bracket collapse into one weighted row per group; values
    above it are dropped. Only the bracket's distinct values are ranked, with a
    running sum of weights in a window partitioned by group.
@@ -33,7 +34,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.operators.joins import null_safe_join
-from cellpulse.sinks.workspace import materialize
 
 DEFAULT_ACCURACY = 20_000
 _EPS = 1.0 / DEFAULT_ACCURACY
@@ -42,11 +42,8 @@ _MARGIN = 4 * _EPS
 # Groups at least this large use the bracket; the margin then exceeds the
 # sketch error plus the two ranks lost to rank rounding: (MARGIN - EPS) * n >= 2.
 SMALL_GROUP = int(math.ceil(4.0 / (_MARGIN - _EPS)))
-# Bracket tables up to this many rows (groups x probabilities, about 100 bytes
-# each) are broadcast; larger ones are joined with the value counts salted.
-BROADCAST_BRACKET_ROWS = 1_000_000
-# Salts of the value counts when the brackets are too many to broadcast, so
-# that one hot group's distinct values are spread over this many tasks.
+# Salts of the bracket join, so that one hot group's distinct values are
+# spread over this many tasks when the brackets are too many to broadcast.
 JOIN_SALTS = 32
 
 
@@ -70,17 +67,12 @@ def exact_percentiles(
 
     lo_probs = [max(0.0, p - _MARGIN) for p in probs]
     hi_probs = [min(1.0, p + _MARGIN) for p in probs]
-    # One row per group, written once: it is read for its size and for the join.
-    stats = materialize(
-        base.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count("_v").alias("n_values"),
-            F.percentile_approx("_v", F.array(*[F.lit(p) for p in lo_probs]), DEFAULT_ACCURACY).alias("_lo"),
-            F.percentile_approx("_v", F.array(*[F.lit(p) for p in hi_probs]), DEFAULT_ACCURACY).alias("_hi"),
-        ),
-        "percentile_sketches",
+    stats = base.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("_v").alias("n_values"),
+        F.percentile_approx("_v", F.array(*[F.lit(p) for p in lo_probs]), DEFAULT_ACCURACY).alias("_lo"),
+        F.percentile_approx("_v", F.array(*[F.lit(p) for p in hi_probs]), DEFAULT_ACCURACY).alias("_hi"),
     )
-    n_bracket_rows = stats.count() * len(probs)
     n = F.col("n_values")
     use_bracket = n >= F.lit(SMALL_GROUP)
     targets = F.explode(
@@ -115,12 +107,15 @@ def exact_percentiles(
     # ranked block (kind 1), values inside it are ranked one by one (kind 2),
     # and values above it are dropped.
     weighted = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("w"))
-    if not keys or n_bracket_rows <= BROADCAST_BRACKET_ROWS:
-        # Few groups: every task filters its value counts against the brackets
-        # in place, with no shuffle by group.
-        joined = null_safe_join(weighted, brackets, keys, "inner", broadcast_right=True)
+    if not keys:
+        joined = null_safe_join(weighted, brackets, keys, "inner")
     else:
-        # Many groups: salt the join so a hot group's values spread over tasks.
+        # The join is salted by a hash of the value and each bracket row is
+        # repeated once per salt. With few groups the bracket side stays small
+        # and adaptive execution broadcasts it (its runtime size check), so
+        # value counts are filtered where they are; with many groups the
+        # shuffle is on (group, salt), so a hot group's values spread over
+        # JOIN_SALTS tasks instead of one.
         salted_counts = weighted.withColumn("_salt", F.pmod(F.xxhash64("_v"), F.lit(JOIN_SALTS)).cast("int"))
         salted_brackets = brackets.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
         joined = null_safe_join(salted_counts, salted_brackets, [*keys, "_salt"], "inner").drop("_salt")

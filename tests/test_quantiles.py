@@ -86,7 +86,7 @@ def test_latest_per_key_prefers_dated_rows_then_row_id(spark):
     assert got == {"c": 3, "d": 5}
 
 
-def test_salted_bracket_join_gives_the_same_percentiles(spark, monkeypatch):
+def test_shuffled_bracket_join_gives_the_same_percentiles(spark):
     import cellpulse.operators.quantiles as q
 
     rng = np.random.default_rng(12)
@@ -95,6 +95,16 @@ def test_salted_bracket_join_gives_the_same_percentiles(spark, monkeypatch):
     rows += [(None, 1.0), ("empty", None)]
     df = spark.createDataFrame(rows, "k string, v double")
     broadcast = sorted((tuple(r) for r in q.exact_percentiles(df, ["k"], "v", [0.5, 0.9]).collect()), key=repr)
-    monkeypatch.setattr(q, "BROADCAST_BRACKET_ROWS", 0)
-    salted = sorted((tuple(r) for r in q.exact_percentiles(df, ["k"], "v", [0.5, 0.9]).collect()), key=repr)
-    assert salted == broadcast
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    old_aqe = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted((tuple(r) for r in q.exact_percentiles(df, ["k"], "v", [0.5, 0.9]).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        if old_aqe is None:
+            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        else:
+            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
+    assert shuffled == broadcast
