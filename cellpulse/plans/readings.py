@@ -17,7 +17,7 @@ from cellpulse.functions import enrich as E
 from cellpulse.functions.geo import tile_x, tile_y, within_bounds
 from cellpulse.operators.mapping import geo_bounds as bounds_of
 from cellpulse.operators.mapping import load_scale, percentile_bands
-from cellpulse.operators.quantiles import exact_median
+from cellpulse.operators.quantiles import exact_percentiles
 from cellpulse.operators.ranking import latest_per_key
 from cellpulse.plans.common import (
     BAND_PERCENTILES,
@@ -155,10 +155,12 @@ def viewport_tile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         tile_y("latitude", SAVED_ZOOM).alias("tile_y"),
         "prb_load_dl",
     )
-    med = exact_median(tiles, ["tile_x", "tile_y"], "prb_load_dl", "median_prb_load_dl")
-    mx = tiles.groupBy("tile_x", "tile_y").agg(F.max("prb_load_dl").alias("max_prb_load_dl"))
-    return med.join(mx, ["tile_x", "tile_y"]).select(
-        "tile_x", "tile_y", "n_rows", "median_prb_load_dl", "max_prb_load_dl"
+    # The maximum is the percentile at 1.0, so one percentile pass gives both.
+    q = exact_percentiles(tiles, ["tile_x", "tile_y"], "prb_load_dl", [0.5, 1.0])
+    return q.groupBy("tile_x", "tile_y").agg(
+        F.first("n_rows").alias("n_rows"),
+        F.max(F.when(F.col("p") == 0.5, F.col("percentile"))).alias("median_prb_load_dl"),
+        F.max(F.when(F.col("p") == 1.0, F.col("percentile"))).alias("max_prb_load_dl"),
     )
 
 
