@@ -86,3 +86,17 @@ def test_trend_fill_and_top_hits(spark):
     assert sorted(r.v for r in top2) == [3.0, 5.0]
     top1 = top_hits(df, "governorate", [F.col("v")], n=1).collect()
     assert [r.v for r in top1] == [5.0]
+
+
+def test_time_range_with_explicit_instants(spark):
+    from cellpulse.plans import readings
+    from cellpulse.plans.sql import ENRICHED_READINGS_CTE
+    from conftest import assert_same_rows, scale_dir
+
+    d = scale_dir("odd")
+    # start exactly at a UTC midnight (included); end at 01:00 on 1 April in UTC+02:00, i.e. 23:00 UTC on 31 March
+    got = readings.time_range_filter(spark, d, start="2024-03-01T00:00:00Z", end="2024-04-01T01:00:00+02:00")
+    sql = "WITH " + ENRICHED_READINGS_CTE + (
+        "SELECT row_id, day, cell_name FROM enriched WHERE day BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"
+    )
+    assert_same_rows(got, d, sql)
