@@ -123,3 +123,38 @@ def kpi_store_load(spark: SparkSession, data_dir: str, table_path: str | None =
     write_kpi_table(enrich_readings(good), path)
     stored = read_kpi_table(spark, path)
     return stored.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# Physical lines of every payload, each marked blank or not, and each file's
+# header (its first non-blank line), as DuckDB SQL over kpi_files.
+_PAYLOAD_LINES_CTE = r"""
+WITH f AS (
+  SELECT file_id,
+         CASE WHEN payload IS NULL OR payload = '' THEN []::VARCHAR[]
+              ELSE string_split(CASE WHEN ends_with(payload, chr(10)) THEN left(payload, length(payload) - 1)
+                                     ELSE payload END, chr(10))
+         END AS raw
+  FROM kpi_files),
+u AS (SELECT file_id, unnest(raw) AS x, generate_subscripts(raw, 1) AS pos FROM f),
+l AS (SELECT file_id, pos, CASE WHEN ends_with(x, chr(13)) THEN left(x, length(x) - 1) ELSE x END AS line FROM u),
+c AS (SELECT *, NOT regexp_matches(line, '[^ \t\n\x0B\f\r]') AS blank FROM l),
+h AS (SELECT file_id, arg_min(line, pos) FILTER (WHERE NOT blank) AS header FROM c GROUP BY file_id)
+"""
+BATCH_STATS_SQL = _PAYLOAD_LINES_CTE + """
+, s AS (
+  SELECT c.file_id, count(*) AS n_lines, count(*) FILTER (WHERE c.blank) AS n_blank,
+         count(*) FILTER (WHERE h.header IS NOT NULL AND c.line = h.header) AS n_header
+  FROM c JOIN h USING (file_id) GROUP BY c.file_id)
+SELECT k.file_id, coalesce(s.n_lines, 0) AS n_lines, coalesce(s.n_blank, 0) AS n_blank,
+       coalesce(s.n_header, 0) AS n_header,
+       coalesce(s.n_lines, 0) - coalesce(s.n_blank, 0) - coalesce(s.n_header, 0) AS n_data,
+       CASE WHEN coalesce(s.n_lines, 0) = coalesce(s.n_blank, 0) THEN 'empty'
+            WHEN coalesce(s.n_lines, 0) - coalesce(s.n_blank, 0) - coalesce(s.n_header, 0) = 0 THEN 'header_only'
+            ELSE 'rows' END AS status
+FROM kpi_files k LEFT JOIN s USING (file_id)
+"""
+CLEAN_LINES_SQL = _PAYLOAD_LINES_CTE + """
+SELECT c.file_id, CAST(c.pos AS INTEGER) AS line_no, c.line
+FROM c JOIN h USING (file_id)
+WHERE NOT c.blank AND c.line <> h.header
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cellpulse.plans import dashboard, readings, runs, trends
+from cellpulse.plans import dashboard, ingest, readings, runs, trends
 from conftest import assert_same_rows, scale_dir
 
 CASES = [
@@ -42,6 +42,8 @@ CASES = [
     (runs.run_history, runs.RUN_HISTORY_SQL),
     (runs.training_curves, runs.TRAINING_CURVES_SQL),
     (runs.detector_run_comparison, runs.DETECTOR_RUN_COMPARISON_SQL),
+    (ingest.batch_stats, ingest.BATCH_STATS_SQL),
+    (ingest.clean_lines, ingest.CLEAN_LINES_SQL),
 ]
 
 
