@@ -75,6 +75,18 @@ def _repeated_window_words(hashes: Column) -> Column:
     return F.when(hashes.isNull() | (F.size(F.array_distinct(hashes)) == F.size(hashes)), 0).otherwise(once)
 
 
+#: Columns that the rules are made of.
+COUNTS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_stop_words",
+)
+
+
 def with_measures(docs: DataFrame) -> DataFrame:
     """Add the counts that the rules use to ``docs`` (column ``text``).
 
@@ -95,9 +107,11 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_window_words(F.col("_windows")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
     }
-    return counted.withColumns({name: count.cast("bigint") for name, count in counts.items()}).drop(
-        "_words", "_lines", "_windows"
-    )
+    counts = F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
+    # Exploding one element keeps a later filter from computing the counts again
+    # for each place in which it uses them.
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in COUNTS]
+    return counted.select(*rest, F.explode(F.array(counts)).alias("_counts")).select(*rest, "_counts.*")
 
 
 #: Measures as expressions over the counts.

@@ -214,6 +214,7 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     added = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
     docs = docs.drop(*added, "_ranges")
+    given = docs.columns
     ranges = repeated_strings(docs, length).groupBy("doc_id")
     ranges = ranges.agg(F.collect_list(F.struct("low", "high")).alias("_ranges"))
 
@@ -229,8 +230,8 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
                 kept, n_spans = kept_bytes(raw, low, high, length)
                 rows.append((len(raw), len(raw) - len(kept), n_spans, kept))
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), added.values())]
-            own = [batch.column(c) for c in docs.columns]
-            yield pa.RecordBatch.from_arrays([*own, *columns], names=[*docs.columns, *added])
+            own = [batch.column(c) for c in given]
+            yield pa.RecordBatch.from_arrays([*own, *columns], names=[*given, *added])
 
     schema = StructType(docs.schema.fields)
     for name in added:
