@@ -3,8 +3,9 @@
 Every string of ``length`` bytes has an anchor: the place of the smallest hash
 among the short grams in it. Equal strings have the same anchor, so only texts
 around equal anchors need to be compared. Neighbouring strings with one anchor
-form a segment. Equal segments are counted first; what is left, segments that
-share an anchor but differ, goes through a suffix array, where neighbours with a
+form a segment. Equal segments are counted first. Segments that share an anchor
+but differ are cut into pieces at fixed distances from it, and equal pieces are
+counted. What differs still goes through a suffix array, where neighbours with a
 common prefix of ``length`` bytes are repeated strings.
 """
 
@@ -24,20 +25,22 @@ from cellpulse.llm.tables import documents
 from cellpulse.llm.words import mix, slices, text_bytes
 from cellpulse.sinks.workspace import materialize
 
-#: Bytes of a gram; a power of two.
-GRAM = 32
-#: Bytes of segments that are sorted together; a group of one anchor is never cut.
-SORTED_BYTES = 1 << 19
-#: Up to so many segments, their places are sent to every task.
-BROADCAST_SEGMENTS = 200_000
+#: Bytes of a gram; a power of two, and less than the strings' length. Longer
+#: grams are shared by fewer texts, but give more segments.
+GRAM = 128
+#: String starts in a piece of a segment.
+PIECE = 64
+#: Bytes of segments that are held, and of pieces that are sorted, together.
+HELD_BYTES = 1 << 22
+SORTED_BYTES = 1 << 18
 
-SEGMENTS = "doc_id bigint, start int, n int, anchor bigint, digest binary"
+SEGMENTS = "doc_id bigint, start int, n int, anchor bigint, anchor_at int, digest binary"
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First string start, number of string starts and anchor hash of every
-    segment in the texts that ``offsets`` mark in ``data``."""
-    none = (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros(0, dtype=np.uint64),)
+def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """First string start, number of string starts, anchor place and anchor hash
+    of every segment in the texts that ``offsets`` mark in ``data``."""
+    none = (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
     if len(data) < length:
         return none
     grams = data.astype(np.uint64) + np.uint64(1)
@@ -63,13 +66,13 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     fresh[1:] &= (place[1:] != place[:-1]) | ~inside[:-1]
     first = np.flatnonzero(fresh)
     counts = np.add.reduceat(inside.astype(np.int64), first) if len(first) else first
-    return first, counts, grams[place[first]]
+    return first, counts, place[first], grams[place[first]]
 
 
 def _segmented(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, offsets = text_bytes(batch.column("text"))
-        first, counts, anchors = segments(data, offsets, length)
+        first, counts, places, anchors = segments(data, offsets, length)
         text = np.searchsorted(offsets, first, side="right") - 1
         raw = data.tobytes()
         digests = [
@@ -82,6 +85,7 @@ def _segmented(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
                 "start": pa.array(first - offsets[text], pa.int32()),
                 "n": pa.array(counts, pa.int32()),
                 "anchor": pa.array(anchors.view(np.int64)),
+                "anchor_at": pa.array(places - first, pa.int32()),
                 "digest": pa.array(digests, pa.binary()),
             }
         )
@@ -99,6 +103,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pydict(
             {
                 "anchor": segment.field("anchor"),
+                "anchor_at": segment.field("anchor_at"),
                 "digest": segment.field("digest"),
                 "bytes": pa.array([raw[a : a + k + length - 1] for a, k in zip(start.tolist(), n.tolist())], pa.binary()),
             }
@@ -121,6 +126,48 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(part) for part in np.split(repeated, np.cumsum(sizes)[:-1])]
 
 
+def repeated_in_segments(texts: list[bytes], anchors_at: list[int], length: int) -> list[np.ndarray]:
+    """Like :func:`repeated_starts`, for segments with their anchors' places.
+
+    All strings that start in one piece share the ``length - PIECE + 1`` bytes of
+    its core. Only pieces with the same core can hold equal strings, and only one
+    of several equal pieces is sorted.
+    """
+    digest = lambda part: hashlib.blake2b(part, digest_size=16).digest()
+    by_core: dict[bytes, dict[bytes, list[tuple[int, int, int]]]] = {}
+    found = [np.zeros(len(text) - length + 1, dtype=bool) for text in texts]
+    for k, (text, at) in enumerate(zip(texts, anchors_at)):
+        last = len(text) - length
+        for piece in range((at - last) // PIECE, at // PIECE + 1):
+            core = at - piece * PIECE
+            low, high = max(0, core - PIECE + 1), min(last, core)
+            pieces = by_core.setdefault(digest(text[core : core - PIECE + 1 + length]), {})
+            pieces.setdefault(digest(text[low : high + length]), []).append((k, low, high))
+    batch: list[list[tuple[int, int, int]]] = []
+    held = 0
+
+    def sort_batch() -> None:
+        firsts = [texts[k][low : high + length] for k, low, high in (places[0] for places in batch)]
+        for places, starts in zip(batch, repeated_starts(firsts, length)):
+            for k, low, _ in places:
+                found[k][low + starts] = True
+
+    for pieces in by_core.values():
+        for places in pieces.values():
+            if len(places) > 1:
+                for k, low, high in places:
+                    found[k][low : high + 1] = True
+        if len(pieces) > 1:
+            batch += pieces.values()
+            held += sum(high - low + length for (_, low, high), *_ in pieces.values())
+            if held >= SORTED_BYTES:
+                sort_batch()
+                batch, held = [], 0
+    if batch:
+        sort_batch()
+    return [np.flatnonzero(repeated) for repeated in found]
+
+
 def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last of each run of neighbouring numbers."""
     cuts = np.flatnonzero(np.diff(starts) > 1)
@@ -130,6 +177,7 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated strings of segments that come sorted by anchor."""
     anchors: list[int] = []
+    anchors_at: list[int] = []
     digests: list[bytes] = []
     texts: list[bytes] = []
     held = 0
@@ -137,7 +185,7 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     def finish() -> pa.RecordBatch:
         rows = [
             (anchor, digest, low, high)
-            for anchor, digest, found in zip(anchors, digests, repeated_starts(texts, length))
+            for anchor, digest, found in zip(anchors, digests, repeated_in_segments(texts, anchors_at, length))
             if len(found)
             for low, high in zip(*_runs(found))
         ]
@@ -147,11 +195,13 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     for batch in batches:
-        for anchor, digest, text in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "bytes"))):
-            if held >= SORTED_BYTES and anchor != anchors[-1]:
+        names = ("anchor", "anchor_at", "digest", "bytes")
+        for anchor, at, digest, text in zip(*(batch.column(c).to_pylist() for c in names)):
+            if held >= HELD_BYTES and anchor != anchors[-1]:
                 yield finish()
-                anchors, digests, texts, held = [], [], [], 0
+                anchors, anchors_at, digests, texts, held = [], [], [], [], 0
             anchors.append(anchor)
+            anchors_at.append(at)
             digests.append(digest)
             texts.append(text)
             held += len(text)
@@ -167,18 +217,17 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
     found = materialize(found.join(shared, "anchor"), "shared_segments")
     distinct = found.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("first")
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n", "anchor_at")).alias("first")
     )
     distinct = materialize(distinct, "distinct_segments")
 
     # Segments that share an anchor but differ: their texts are compared.
     mixed = distinct.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = distinct.join(mixed, "anchor").select("first.doc_id", F.struct("first.start", "first.n", "anchor", "digest").alias("s"))
-    places = materialize(places.groupBy("doc_id").agg(F.collect_list("s").alias("segments")), "compared_places")
-    if (places.agg(F.sum(F.size("segments"))).first()[0] or 0) <= BROADCAST_SEGMENTS:
-        places = F.broadcast(places)
+    segment = F.struct("first.start", "first.n", "first.anchor_at", "anchor", "digest").alias("segment")
+    places = distinct.join(mixed, "anchor").select("first.doc_id", segment)
+    places = places.groupBy("doc_id").agg(F.collect_list("segment").alias("segments"))
     texts = docs.select("doc_id", "text").join(places, "doc_id")
-    texts = texts.mapInArrow(lambda b: _cut_out(b, length), "anchor bigint, digest binary, bytes binary")
+    texts = texts.mapInArrow(lambda b: _cut_out(b, length), "anchor bigint, anchor_at int, digest binary, bytes binary")
     partly = (
         texts.repartition("anchor")
         .sortWithinPartitions("anchor")
