@@ -39,10 +39,13 @@ def assign_slots(loads: Iterable[tuple[int, int]], n_shards: int, n_slots: int =
     return placed
 
 
-def rebalance(current: dict[int, int], loads: Iterable[tuple[int, int]], n_shards: int) -> dict[int, int]:
+def rebalance(
+    current: dict[int, int], loads: Iterable[tuple[int, int]], n_shards: int, tolerance: float = 0.01
+) -> dict[int, int]:
     """An edited map for ``n_shards`` shards that moves few slots: the heaviest
-    shard gives its largest slot that narrows the gap to the lightest shard,
-    until none does. Slots of shards that are gone are placed anew."""
+    shard gives a slot that narrows the gap to the lightest one, until the gap
+    is within ``tolerance`` of a mean shard or no slot narrows it. Slots of
+    shards that are gone are placed anew."""
     load_of = dict(loads)
     slots: dict[int, list[int]] = {shard: [] for shard in range(n_shards)}
     homeless = []
@@ -57,7 +60,7 @@ def rebalance(current: dict[int, int], loads: Iterable[tuple[int, int]], n_shard
         high, low = max(total, key=lambda k: (total[k], -k)), min(total, key=lambda k: (total[k], k))
         gap = total[high] - total[low]
         movable = [s for s in slots[high] if 0 < load_of.get(s, 0) < gap]
-        if not movable:
+        if not movable or gap <= tolerance * sum(total.values()) / n_shards:
             break
         slot = min(movable, key=lambda s: (abs(gap / 2 - load_of[s]), s))
         slots[high].remove(slot)
