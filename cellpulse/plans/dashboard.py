@@ -43,7 +43,7 @@ def dashboard_top50_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dashboard_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart as a search index answers it: sketch medians, same buckets rules."""
-    return top_cells_by_load(enriched_readings(spark, data_dir), 5, exact=False)
+    return top_cells_by_load(saved_time_range(enriched_readings(spark, data_dir)), 5, exact=False)
 
 
 def median_load_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:

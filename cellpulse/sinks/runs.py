@@ -71,7 +71,6 @@ def log_runs(
         F.current_timestamp().alias("end_time"),
         F.array(*pairs).alias("params"),
     )
-    runs.write.mode("append").parquet(os.path.join(store, "model_runs"))
     stacked = with_id.select(
         "run_id",
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])).alias("m"),
@@ -86,4 +85,6 @@ def log_runs(
     if predictions is not None:
         preds = predictions.withColumn("run_id", run_id_column(batch_id, group, model))
         preds.write.mode("append").partitionBy("run_id").parquet(os.path.join(store, "predictions"))
+    # Last, so that a run listed as finished has all its results.
+    runs.write.mode("append").parquet(os.path.join(store, "model_runs"))
     return with_id

@@ -24,6 +24,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
+    master = spark.sparkContext.master
+    if not explicit and master != "local" and not master.startswith("local["):
+        raise ValueError(f"set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to a folder that all executors share")
     target = os.path.join(explicit, "checkpoints") if explicit else tempfile.mkdtemp(prefix="cellpulse-")
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir() or target

@@ -24,14 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.functions.columns import is_bad_number_text, text_to_double
-from cellpulse.schema import COLUMN_NAMES, DOUBLE_COLUMNS, N_FIELDS, kpi_string_schema_ddl
+from cellpulse.schema import COLUMN_NAMES, DOUBLE_COLUMNS, kpi_string_schema_ddl
 
 # CSV dialect of the export: comma-separated, double quotes, quotes doubled inside.
 # The parser is created per line; a small read buffer (lines are read past it
 # as needed) avoids allocating the default one-million-character buffer each time.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
-# A quoted CSV field, used to count the separators that lie outside quotes.
-QUOTED_FIELD = r'"([^"]|"")*"'
+# The parser fills this column when a line has too few or too many fields.
+MISCOUNTED = "_miscounted"
 
 
 def _drop_last_char_if(c: Column, ch: str) -> Column:
@@ -91,47 +91,40 @@ def batch_stats(files: DataFrame, id_col: str = "file_id", payload: str = "paylo
     return counted.withColumn("status", status)
 
 
-def field_count(line: Column | str) -> Column:
-    """Number of CSV fields on a line: separators outside quoted fields, plus one."""
-    line = F.col(line) if isinstance(line, str) else line
-    unquoted = F.regexp_replace(line, QUOTED_FIELD, "")
-    return F.size(F.split(unquoted, ",", -1))
-
-
-def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+def parse_lines(lines: DataFrame, line: str = "line", checked: bool = True) -> DataFrame:
     """Parse CSV data lines into the 68 typed KPI columns, keeping other columns.
 
-    Adds ``_n_fields`` and ``_reject`` (NULL, 'field_count' or 'bad_number')
-    so one parse serves both loading and rejection.
+    If ``checked``, adds ``_reject`` (NULL, 'field_count' or 'bad_number'), so
+    one parse serves both loading and rejection.
     """
     # explode(array(x)) yields x once per row and is an optimizer barrier:
     # without it, predicate pushdown and project collapsing would copy the
     # CSV parse into every one of the 68 field references, parsing each line
     # dozens of times.
-    once = F.explode(F.array(F.from_csv(F.col(line), kpi_string_schema_ddl(), CSV_OPTIONS))).alias("_f")
+    schema = f"{kpi_string_schema_ddl()}, `{MISCOUNTED}` string"
+    options = {**CSV_OPTIONS, "columnNameOfCorruptRecord": MISCOUNTED}
+    once = F.explode(F.array(F.from_csv(F.col(line), schema, options))).alias("_f")
     parsed = lines.select(*lines.columns, once)
-    texts = F.array(*[F.col(f"_f.`{c}`") for c in DOUBLE_COLUMNS])
-    checks = F.struct(
-        F.exists(texts, is_bad_number_text).alias("bad"),
-        field_count(F.col(line)).alias("n_fields"),
-    )
-    parsed = parsed.select(*lines.columns, "_f", F.explode(F.array(checks)).alias("_c"))
-    reject = F.when(F.col("_c.n_fields") != F.lit(N_FIELDS), F.lit("field_count")).when(
-        F.col("_c.bad"), F.lit("bad_number")
-    )
     typed = [
         (text_to_double(F.col(f"_f.`{c}`")) if c in DOUBLE_COLUMNS else F.col(f"_f.`{c}`")).alias(c)
         for c in COLUMN_NAMES
     ]
     keep = [c for c in lines.columns if c not in COLUMN_NAMES]
-    return parsed.select(*keep, *typed, F.col("_c.n_fields").alias("_n_fields"), reject.alias("_reject"))
+    if not checked:
+        return parsed.select(*keep, *typed)
+    texts = F.array(*[F.col(f"_f.`{c}`") for c in DOUBLE_COLUMNS])
+    reject = F.when(F.col(f"_f.{MISCOUNTED}").isNotNull(), F.lit("field_count")).when(
+        F.exists(texts, is_bad_number_text), F.lit("bad_number")
+    )
+    # Exploded for the same reason: a filter on it would repeat the number tests.
+    parsed = parsed.select(*lines.columns, "_f", F.explode(F.array(reject)).alias("_reject"))
+    return parsed.select(*keep, *typed, "_reject")
 
 
 def parse_payloads(files: DataFrame, id_col: str = "file_id", payload: str = "payload") -> DataFrame:
     """Every data line of every payload as a typed KPI row with its position:
     ``(id_col, line_no, 68 KPI columns)``; bad values are NULL, rows are kept."""
-    parsed = parse_lines(clean_lines(files, id_col, payload))
-    return parsed.drop("line", "_n_fields", "_reject")
+    return parse_lines(clean_lines(files, id_col, payload), checked=False).drop("line")
 
 
 def split_rejects(files: DataFrame, id_col: str = "file_id", payload: str = "payload") -> tuple[DataFrame, DataFrame]:
@@ -141,7 +134,7 @@ def split_rejects(files: DataFrame, id_col: str = "file_id", payload: str = "pay
     as ``(id_col, line_no, line, reason)``. Together they hold every data line.
     """
     parsed = parse_lines(clean_lines(files, id_col, payload))
-    good = parsed.where(F.col("_reject").isNull()).drop("line", "_n_fields", "_reject")
+    good = parsed.where(F.col("_reject").isNull()).drop("line", "_reject")
     rejects = parsed.where(F.col("_reject").isNotNull()).select(
         id_col, "line_no", "line", F.col("_reject").alias("reason")
     )

@@ -35,7 +35,7 @@ def write_batch(files: DataFrame, batch_id: int, table: str, rejects: str) -> No
     """
     parsed = payloads.parse_lines(payloads.clean_lines(files, id_col="file_path")).persist()
     try:
-        good = parsed.where(F.col("_reject").isNull()).drop("line", "_n_fields", "_reject")
+        good = parsed.where(F.col("_reject").isNull()).drop("line", "_reject")
         bad = parsed.where(F.col("_reject").isNotNull()).select(
             "file_path", "line_no", "line", F.col("_reject").alias("reason")
         )
