@@ -45,7 +45,8 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     doc_ends = np.cumsum(lengths)
     ends = np.repeat(doc_ends, lengths)
     selectors = _selectors(slots, ends)
-    nexts = np.minimum(np.arange(len(ids)) + COUNTS[selectors], ends).tolist()
+    # A memory view makes an integer only for the places where a word starts.
+    nexts = np.minimum(np.arange(len(ids)) + COUNTS[selectors], ends).data
     starts, at, n = [], 0, len(ids)
     while at < n:
         starts.append(at)
