@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import tile_x, tile_y, within_bounds
+from cellpulse.operators.joins import null_safe_join
 from cellpulse.operators.quantiles import exact_percentiles
 
 
@@ -47,17 +48,18 @@ def percentile_bands(
     metric: str,
     probs: Sequence[float],
     alias: str = "band",
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Band each row by how many exact percentile cut points are at or below it.
 
-    The cut points are interpolated percentiles of all non-null values (one
-    group for the whole input, computed skew-safe); the band runs from 0 to
-    ``len(probs)`` and is NULL for a NULL value.
+    The cut points are interpolated percentiles of all non-null values of the
+    row's group (without ``keys``, of the whole input), computed skew-safe; the
+    band runs from 0 to ``len(probs)`` and is NULL for a NULL value.
     """
-    cuts = exact_percentiles(df, [], metric, probs).agg(
+    cuts = exact_percentiles(df, keys, metric, probs).groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("p", "percentile"))).alias("_cuts")
-    ).select(F.transform("_cuts", lambda s: s["percentile"]).alias("_cuts"))
-    joined = df.crossJoin(F.broadcast(cuts))
+    ).select(*keys, F.transform("_cuts", lambda s: s["percentile"]).alias("_cuts"))
+    joined = null_safe_join(df, cuts, keys)
     m = F.col(metric)
     band = F.when(m.isNotNull(), F.size(F.filter("_cuts", lambda c: c <= m)))
     return joined.withColumn(alias, band.cast("int")).drop("_cuts")

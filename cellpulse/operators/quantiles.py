@@ -5,20 +5,17 @@ aggregation buffer, so one very large group (a busy cell, or the "Other" bucket
 of a ranking, or a whole table) ends up in the memory of a single task. This
 operator computes the same interpolated percentiles without that:
 
-1. Pre-aggregate ``(keys, value) -> weight``. The shuffle is hashed on the value
-   too, so a hot group is spread over all tasks, and repeated values collapse.
-2. One mergeable sketch per group (``percentile_approx``, bounded memory) gives
+1. One mergeable sketch per group (``percentile_approx``, bounded memory) gives
    a value bracket around each wanted rank. The sketch's rank error is at most
    ``n / accuracy``; the bracket is widened by a margin that provably covers the
    target ranks once a group holds ``SMALL_GROUP`` values or more. Smaller
-   groups skip the bracket and are ranked whole (they are small by definition).
-3. The join of value counts with the brackets is salted by a hash of the
-   value: small bracket tables are broadcast by adaptive execution after its
-   runtime size check, large ones are shuffled on (group, salt), so a hot
-   group is spread either way.
-   Values below the bracket collapse into one weighted row per group; values
-   above it are dropped. Only the bracket's distinct values are ranked, with a
-   running sum of weights in a window partitioned by group.
+   groups need no bracket and are ranked whole (they are small by definition).
+2. Rows are joined with the brackets of the large groups. Few brackets are
+   broadcast by Spark; many are shuffled on (group, salt), the salt a hash of
+   the value, so a hot group is spread either way.
+3. Values below a bracket are counted together where they are read, values above
+   it are dropped, and only the distinct values inside are shuffled and ranked,
+   with a running sum of counts.
 
 The result is the linearly interpolated percentile at position ``p * (n - 1)``
 of the ascending non-null values (repeats counted), the same definition as
@@ -34,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.operators.joins import null_safe_join
+from cellpulse.sinks.workspace import materialize
 
 DEFAULT_ACCURACY = 20_000
 _EPS = 1.0 / DEFAULT_ACCURACY
@@ -61,94 +59,63 @@ def exact_percentiles(
     With ``keys=[]`` the whole frame is one group.
     """
     keys = list(keys)
+    if not keys:
+        return exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs).drop("_all")
     v = F.col(value) if isinstance(value, str) else value
     probs = [float(p) for p in probs]
-    base = df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v"))
-
-    lo_probs = [max(0.0, p - _MARGIN) for p in probs]
-    hi_probs = [min(1.0, p + _MARGIN) for p in probs]
-    stats = base.groupBy(*keys).agg(
+    base = df.select(*keys, v.cast("double").alias("_v"))
+    edges = [max(0.0, p - _MARGIN) for p in probs] + [min(1.0, p + _MARGIN) for p in probs]
+    groups = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("_v").alias("n_values"),
-        F.percentile_approx("_v", F.array(*[F.lit(p) for p in lo_probs]), DEFAULT_ACCURACY).alias("_lo"),
-        F.percentile_approx("_v", F.array(*[F.lit(p) for p in hi_probs]), DEFAULT_ACCURACY).alias("_hi"),
+        F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), DEFAULT_ACCURACY).alias("_edges"),
     )
-    n = F.col("n_values")
-    use_bracket = n >= F.lit(SMALL_GROUP)
-    targets = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("idx"),
-                    F.lit(p).alias("p"),
-                    F.when(use_bracket, F.col("_lo")[i]).alias("lo"),
-                    F.when(use_bracket, F.col("_hi")[i]).alias("hi"),
-                )
-                for i, p in enumerate(probs)
-            ]
-        )
-    ).alias("t")
-    pos = F.col("t.p") * (n - F.lit(1))
-    brackets = stats.select(*keys, "n_rows", "n_values", targets).select(
-        *keys,
-        "n_rows",
-        "n_values",
-        F.col("t.idx").alias("idx"),
-        F.col("t.p").alias("p"),
-        F.col("t.lo").alias("lo"),
-        F.col("t.hi").alias("hi"),
-        F.floor(pos).alias("r_lo"),
-        F.ceil(pos).alias("r_hi"),
-        (pos - F.floor(pos)).alias("frac"),
+    # Read twice, and small; as a stored table its size is known to the planner.
+    groups = materialize(groups, "percentile_brackets")
+
+    wanted = groups.select(*keys, "n_rows", "n_values", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_idx", "p"))
+    near = null_safe_join(values_near_ranks(base, groups, keys, len(probs)), wanted, [*keys, "_idx"])
+    upto = Window.partitionBy(*keys, "_idx").orderBy("_kind", "_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weight = F.when(F.col("_kind") > 0, F.col("_n")).otherwise(F.lit(0))
+    ranked = near.withColumn("_end", F.sum(weight).over(upto)).withColumn("_start", F.col("_end") - weight)
+    position = F.col("p") * (F.col("n_values") - F.lit(1))
+
+    def value_at(rank: Column) -> Column:
+        here = (F.col("_kind") == 2) & (rank >= F.col("_start")) & (rank < F.col("_end"))
+        return F.max(F.when(here, F.col("_v")))
+
+    picked = ranked.groupBy(*keys, "p", "n_rows", "n_values").agg(
+        value_at(F.floor(position)).alias("_low"), value_at(F.ceil(position)).alias("_high")
     )
+    between = F.col("_low") + (F.col("_high") - F.col("_low")) * (position - F.floor(position))
+    missed = F.raise_error(F.lit("no value at the rank of a percentile")).cast("double")
+    result = F.when(F.col("n_values") > 0, F.coalesce(between, missed))
+    return picked.select(*keys, "p", "n_rows", "n_values", result.alias("percentile"))
 
-    # Every group keeps at least one row through the pipeline: NULL values form
-    # an unranked row (kind 0), values below the bracket collapse into one
-    # ranked block (kind 1), values inside it are ranked one by one (kind 2),
-    # and values above it are dropped.
-    weighted = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("w"))
-    if not keys:
-        joined = null_safe_join(weighted, brackets, keys, "inner")
-    else:
-        # The join is salted by a hash of the value and each bracket row is
-        # repeated once per salt. With few groups the bracket side stays small
-        # and adaptive execution broadcasts it (its runtime size check), so
-        # value counts are filtered where they are; with many groups the
-        # shuffle is on (group, salt), so a hot group's values spread over
-        # JOIN_SALTS tasks instead of one.
-        salted_counts = weighted.withColumn("_salt", F.pmod(F.xxhash64("_v"), F.lit(JOIN_SALTS)).cast("int"))
-        salted_brackets = brackets.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-        joined = null_safe_join(salted_counts, salted_brackets, [*keys, "_salt"], "inner").drop("_salt")
-    v = F.col("_v")
-    kind = (
-        F.when(v.isNull(), F.lit(0))
-        .when(F.col("lo").isNotNull() & (v < F.col("lo")), F.lit(1))
-        .otherwise(F.lit(2))
-    )
-    group_cols = [*keys, "idx", "p", "frac", "r_lo", "r_hi", "n_rows", "n_values"]
-    collapsed = (
-        joined.where(v.isNull() | F.col("hi").isNull() | (v <= F.col("hi")))
-        .select(*group_cols, kind.alias("_kind"), F.when(kind == 2, v).alias("_v"), "w")
-        .groupBy(*group_cols, "_kind", "_v")
-        .agg(F.sum("w").alias("w"))
-    )
-    ranked_w = F.when(F.col("_kind") > 0, F.col("w")).otherwise(F.lit(0))
-    win = Window.partitionBy(*keys, "idx").orderBy("_kind", "_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = collapsed.withColumn("_end", F.sum(ranked_w).over(win)).withColumn("_start", F.col("_end") - ranked_w)
-    is_value = F.col("_kind") == 2
-    hit_lo = is_value & (F.col("r_lo") >= F.col("_start")) & (F.col("r_lo") < F.col("_end"))
-    hit_hi = is_value & (F.col("r_hi") >= F.col("_start")) & (F.col("r_hi") < F.col("_end"))
-    picked = ranked.groupBy(*group_cols).agg(
-        F.max(F.when(hit_lo, F.col("_v"))).alias("_vlo"),
-        F.max(F.when(hit_hi, F.col("_v"))).alias("_vhi"),
-    )
-    result = F.when(
-        F.col("n_values") > 0,
-        F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("frac"),
+
+def values_near_ranks(base: DataFrame, groups: DataFrame, keys: Sequence[str], n_probs: int) -> DataFrame:
+    """The values that can decide each wanted percentile, with their counts ``_n``.
+
+    ``_kind`` is 2 for a value that is ranked, 1 for all values below a large
+    group's bracket together, and 0 for its NULLs; values above are left out.
+    Rows meet the brackets before any are shuffled, so that a large group sends
+    only what lies in them.
+    """
+    large = groups.where(F.col("n_values") >= SMALL_GROUP).select(
+        *keys, "_edges", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))).alias("_salt")
     )
-    return picked.select(*keys, "p", "n_rows", "n_values", result.alias("percentile"))
+    salted = base.withColumn("_salt", F.pmod(F.xxhash64("_v"), F.lit(JOIN_SALTS)).cast("int"))
+    joined = null_safe_join(salted, large, [*keys, "_salt"], "left")
+    brackets = [
+        F.struct(F.lit(i).alias("idx"), F.col("_edges")[i].alias("low"), F.col("_edges")[n_probs + i].alias("high"))
+        for i in range(n_probs)
+    ]
+    v = F.col("_v")
+    each = joined.select(*keys, "_v", F.explode(F.array(*brackets)).alias("_t"))
+    each = each.where(v.isNull() | F.col("_t.high").isNull() | (v <= F.col("_t.high")))
+    kind = F.when(v.isNull(), 0).when(v < F.col("_t.low"), 1).otherwise(2)
+    each = each.select(*keys, F.col("_t.idx").alias("_idx"), kind.alias("_kind"), F.when(kind == 2, v).alias("_v"))
+    return each.groupBy(*keys, "_idx", "_kind", "_v").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str | Column, alias: str = "median") -> DataFrame:

@@ -77,6 +77,53 @@ def daily_series(df: DataFrame, keys: Sequence[str], value: str, day: str = "day
     return calendar.join(daily, [*keys, "ds"], "left").select(*keys, "ds", "y")
 
 
+def daily_rollup(df: DataFrame, levels: Sequence[str], names: Sequence[str], day: str = "day") -> DataFrame:
+    """Traffic, users and load per day at every level of a hierarchy.
+
+    ``levels`` are its columns from the top down, and ``names`` name the levels,
+    the one above all columns first. Rows are summed up once, at the lowest
+    level; the levels above add up those sums. A NULL name is a group of its
+    own; rows without a day are left out.
+    """
+    means = {"avg_users_mean": "avg_users", "avg_prb_load_dl": "prb_load_dl"}
+    lowest = df.where(F.col(day).isNotNull()).groupBy(day, *levels).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("total_traffic_gb").alias("_traffic"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in means.values()],
+        *[F.count(c).alias(f"_n_{c}") for c in means.values()],
+    )
+    sets = [[day, *levels[:depth]] for depth in range(len(levels) + 1)]
+    # The grouping id has one bit for every column that a level leaves out.
+    level = F.element_at(F.array(*[F.lit(n) for n in reversed(names)]), (F.bit_count(F.grouping_id()) + 1).cast("int"))
+    return lowest.groupingSets(sets, day, *levels).agg(
+        level.alias("level"),
+        F.sum("_traffic").alias("traffic_gb"),
+        *[(F.sum(f"_sum_{c}") / F.nullif(F.sum(f"_n_{c}"), F.lit(0))).alias(a) for a, c in means.items()],
+        F.sum("_rows").alias("n_rows"),
+        F.count_distinct(levels[-1]).alias("n_cells"),
+    )
+
+
+def reporting_gaps(df: DataFrame, key: str, day: str = "day") -> DataFrame:
+    """Every unbroken run of days on which a key has no row, after its first day and
+    up to the newest day of any key: ``(key, gap_start, gap_end, n_days, is_open)``.
+
+    ``is_open`` marks a run that reaches the newest day. Rows without key or day
+    are left out. The window sees one row per key and day, however busy the key.
+    """
+    days = df.where(_not_null([key, day])).select(key, day).distinct()
+    newest = days.agg(F.max(day).alias("_newest"))
+    following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    gaps = days.withColumn("_next", following).crossJoin(F.broadcast(newest)).select(
+        key,
+        F.date_add(day, 1).alias("gap_start"),
+        F.coalesce(F.date_sub("_next", 1), F.col("_newest")).alias("gap_end"),
+        F.col("_next").isNull().alias("is_open"),
+    )
+    n_days = (F.datediff("gap_end", "gap_start") + 1).alias("n_days")
+    return gaps.where("gap_start <= gap_end").select(key, "gap_start", "gap_end", n_days, "is_open")
+
+
 def holdout(series: DataFrame, keys: Sequence[str], n: int = 14) -> DataFrame:
     """Split each key's non-null points: the ``n`` latest are 'test', the rest
     'train' (a series of ``n`` points or fewer is all test)."""

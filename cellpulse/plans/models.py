@@ -1,8 +1,8 @@
 """Per-governorate forecasting, anomaly detection and model comparison.
 
 Forecasters read the daily user-load series (bounded by governorates times
-days); detectors read every enriched KPI row and score all of them, fitted on
-a bounded sample per governorate (see :mod:`cellpulse.operators.models`).
+days); detectors are fitted on every enriched KPI row of a governorate and
+score all of them (see :mod:`cellpulse.operators.models`).
 The comparisons score every model on the same 14-day holdout, rank them per
 governorate and log one run per governorate and model to the run store.
 """
@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.functions.columns import first_included_day, parse_instant
 from cellpulse.operators import forecast as fc
 from cellpulse.operators import models as md
 from cellpulse.operators.ranking import rank_models
 from cellpulse.operators.trends import holdout
-from cellpulse.plans.common import HORIZON_DAYS, enriched_readings
+from cellpulse.plans.common import HORIZON_DAYS, SAVED_TIME_START, enriched_readings
 from cellpulse.plans.trends import GOV, governorate_user_load_series, user_load_series
 from cellpulse.sinks.runs import log_runs, run_store
 from cellpulse.sinks.workspace import materialize
@@ -66,6 +67,30 @@ def autoencoder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.autoencoder_scores(_detector_input(spark, data_dir), GOV, DETECTOR_FEATURES, contamination=CONTAMINATION)
 
 
+def score_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag readings of the saved time range by detectors that know only older ones.
+
+    The detectors are fitted per governorate on the readings before the range,
+    stored, and read back to score the new ones. A reading is flagged if its score
+    is above the 99th percentile of the older readings' scores.
+    """
+    detectors = {"isolation_forest": md.IsolationForest(), "autoencoder": md.Autoencoder()}
+    rows = enriched_readings(spark, data_dir).select("row_id", *GOV, "day", *DETECTOR_FEATURES)
+    rows = rows.where("governorate IS NOT NULL AND day IS NOT NULL")
+    first_new = F.lit(first_included_day(parse_instant(SAVED_TIME_START)))
+    older, newer = rows.where(F.col("day") < first_new), rows.where(F.col("day") >= first_new)
+    models = md.fit_detectors(older, GOV, DETECTOR_FEATURES, detectors)
+    known = materialize(md.score_rows(older, models, GOV, DETECTOR_FEATURES, detectors), "scored_rows")
+    thresholds = md.score_thresholds(known, GOV, detectors, CONTAMINATION)
+    scored = md.score_rows(newer, models, GOV, DETECTOR_FEATURES, detectors).join(thresholds, GOV, "left")
+    each = [
+        F.struct(F.lit(n).alias("model"), F.col(f"score_{n}").alias("score"), F.col(f"threshold_{n}").alias("threshold"))
+        for n in detectors
+    ]
+    each = scored.select("row_id", *GOV, "day", F.inline(F.array(*each)))
+    return each.withColumn("is_anomaly", F.col("score") > F.col("threshold"))
+
+
 # ------------------------------------------------------------- comparisons
 
 HOLDOUT_MODELS = ["seasonal_ar1", "arima_1_1_1", "sarima_1_1_1_0_1_1_7", "additive", "lstm"]
@@ -164,6 +189,54 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str, store: str | N
     return logged.select(*GOV, "model", "rmse", "n", "rank", "run_id")
 
 
+def _holdout_predictions_of_all(series: DataFrame) -> DataFrame:
+    preds, _ = compare_forecasters(series, GOV)
+    trained_to = holdout(series, GOV, HORIZON_DAYS).where("split = 'train'").groupBy(*GOV).agg(F.max("ds").alias("_last"))
+    name = F.when(F.col("model").startswith("sarima"), "sarima").otherwise(F.col("model"))
+    return preds.join(trained_to, GOV).select(
+        *GOV, name.alias("model"), "ds", F.datediff("ds", "_last").alias("step"), "y", "yhat"
+    )
+
+
+def forecast_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each forecaster, fitted on the days before, says about each of a
+    governorate's last 14 days, next to the true user load."""
+    return _holdout_predictions_of_all(materialize(user_load_series(enriched_readings(spark, data_dir))))
+
+
+#: Forecasters by the names under which their holdout predictions are compared.
+FORECASTS = {
+    "additive": md.forecast_additive,
+    "ar1": fc.forecast_ar1,
+    "arima_1_1_1": md.forecast_arima,
+    "linear_trend": fc.forecast_linear_trend,
+    "lstm": md.forecast_lstm,
+    "sarima": md.forecast_sarima,
+    "seasonal_ar1": md.forecast_seasonal_ar1,
+}
+
+
+def forecast_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each governorate's next 14 days of user load, from the model with the smallest
+    error on its last 14 days, fitted again on all days.
+
+    A governorate too young for a holdout gets its last value.
+    """
+    series = materialize(user_load_series(enriched_readings(spark, data_dir)))
+    errors = fc.rmse_by(_holdout_predictions_of_all(series), [*GOV, "model"])
+    best = rank_models(errors, GOV).where("rank = 1").select(*GOV, "model", F.col("rmse").alias("holdout_rmse"))
+    last = series.where("y IS NOT NULL").groupBy(*GOV).agg(F.max("ds").alias("_last"), F.max_by("y", "ds").alias("_y"))
+    chosen = last.join(best, GOV, "left").withColumn("model", F.coalesce("model", F.lit("last_value")))
+    chosen = materialize(chosen, "chosen_models")
+    steps = F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))).alias("step")
+    out = chosen.where("model = 'last_value'").select(*GOV, "_last", steps, F.col("_y").alias("yhat"))
+    out = out.select(*GOV, F.expr("date_add(_last, step)").alias("ds"), "step", "yhat")
+    for name, forecast in FORECASTS.items():
+        own = series.join(chosen.where(F.col("model") == name).select(*GOV), GOV, "left_semi")
+        out = out.unionByName(forecast(own, GOV, HORIZON_DAYS).select(*GOV, "ds", "step", "yhat"))
+    return out.join(chosen, GOV).select(*GOV, "model", "holdout_rmse", "ds", "step", "yhat")
+
+
 def compare_detectors(scored: DataFrame, keys: list[str]) -> DataFrame:
     """Flag counts of the two detectors per group and the overlap of their flags,
     from rows scored by both in one pass (one aggregate, no join of row sets)."""
@@ -181,7 +254,7 @@ def compare_detectors(scored: DataFrame, keys: list[str]) -> DataFrame:
 
 def anomaly_model_comparison(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Both detectors per governorate: flag counts, overlap, and one logged run per detector."""
-    both = {"iforest": md.isolation_forest_detector(), "autoencoder": md.autoencoder_detector()}
+    both = {"iforest": md.IsolationForest(), "autoencoder": md.Autoencoder()}
     scored = md.detect_anomalies(_detector_input(spark, data_dir), GOV, DETECTOR_FEATURES, both, contamination=CONTAMINATION)
     summary = materialize(compare_detectors(scored, GOV))
     per_model = summary.select(

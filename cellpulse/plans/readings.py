@@ -110,6 +110,14 @@ def load_percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentile_bands(df, "prb_load_dl", BAND_PERCENTILES).select("row_id", "prb_load_dl", "band")
 
 
+def cell_load_percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downlink load banded by the exact 50/75/90/95/99th percentiles of the row's own
+    cell, which tells a cell's busy days from a cell that is always busy."""
+    df = enriched_readings(spark, data_dir).where("cell_name IS NOT NULL").select("row_id", "cell_name", "prb_load_dl")
+    banded = percentile_bands(df, "prb_load_dl", BAND_PERCENTILES, keys=["cell_name"])
+    return banded.select("row_id", "cell_name", "prb_load_dl", "band")
+
+
 def geo_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounding box and count of all located points."""
     return bounds_of(enriched_readings(spark, data_dir))
@@ -199,6 +207,13 @@ SELECT row_id, prb_load_dl,
             + (c3 <= prb_load_dl)::INT + (c4 <= prb_load_dl)::INT + (c5 <= prb_load_dl)::INT AS INTEGER) END AS band
 FROM enriched, c
 """
+CELL_LOAD_PERCENTILE_BANDS_SQL = _WITH + """
+, c AS (SELECT cell_name, quantile_cont(prb_load_dl, [0.5, 0.75, 0.9, 0.95, 0.99]) AS cuts
+        FROM enriched WHERE cell_name IS NOT NULL GROUP BY 1)
+SELECT row_id, cell_name, prb_load_dl,
+       CASE WHEN prb_load_dl IS NOT NULL THEN CAST(len(list_filter(cuts, lambda x: x <= prb_load_dl)) AS INTEGER) END AS band
+FROM enriched JOIN c USING (cell_name)
+"""
 _BOUNDS = (
     "min(latitude) FILTER (WHERE has_location) AS min_lat, max(latitude) FILTER (WHERE has_location) AS max_lat, "
     "min(longitude) FILTER (WHERE has_location) AS min_lon, max(longitude) FILTER (WHERE has_location) AS max_lon, "

@@ -19,7 +19,8 @@ enriched AS (
     CASE WHEN isfinite(prb_load_dl) THEN prb_load_dl END AS prb_load_dl,
     CASE WHEN isfinite(prb_load_ul) THEN prb_load_ul END AS prb_load_ul,
     CASE WHEN isfinite(dl_user_thrput) THEN dl_user_thrput END AS dl_user_thrput,
-    CASE WHEN isfinite(avg_users) THEN avg_users END AS avg_users
+    CASE WHEN isfinite(avg_users) THEN avg_users END AS avg_users,
+    CASE WHEN isfinite(total_traffic_gb) THEN total_traffic_gb END AS total_traffic_gb
   FROM cell_readings
 )
 """

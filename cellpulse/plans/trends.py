@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators import forecast as fc
-from cellpulse.operators.trends import daily_series, holdout, kpi_trend
+from cellpulse.operators.trends import daily_rollup, daily_series, holdout, kpi_trend, reporting_gaps
 from cellpulse.plans.common import HORIZON_DAYS, enriched_readings
 from cellpulse.plans.sql import ENRICHED_READINGS_CTE
 from cellpulse.sinks.runs import log_runs, run_store
@@ -41,6 +41,22 @@ def cell_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def network_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traffic, users and load of the whole network, each governorate, site and
+    cell in one table; re-delivered rows count once."""
+    levels = ["governorate", "enodeb_name", "cell_name"]
+    kpis = ["total_traffic_gb", "avg_users", "prb_load_dl"]
+    rows = enriched_readings(spark, data_dir).select("row_id", "day", *levels, *kpis).dropDuplicates(["row_id"])
+    return daily_rollup(rows, levels, ["network", "governorate", "site", "cell"]).select(
+        "level", "day", *levels, "traffic_gb", "avg_users_mean", "avg_prb_load_dl", "n_rows", "n_cells"
+    )
+
+
+def cell_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells that fell silent: each run of days without a report, and whether it lasts."""
+    return reporting_gaps(enriched_readings(spark, data_dir), "cell_name")
+
+
 def governorate_user_load_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series every forecast reads: one row per governorate and calendar day."""
     return user_load_series(enriched_readings(spark, data_dir))
@@ -103,6 +119,28 @@ SELECT cell_name, day, count(*) AS n_rows, avg(prb_load_dl) AS avg_prb_load_dl,
        max(prb_load_dl) AS max_prb_load_dl, avg(avg_users) AS avg_users_mean
 FROM enriched WHERE cell_name IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2
 """
+NETWORK_DAILY_ROLLUP_SQL = _WITH + """
+SELECT CASE GROUPING(governorate, enodeb_name, cell_name)
+            WHEN 7 THEN 'network' WHEN 3 THEN 'governorate' WHEN 1 THEN 'site' ELSE 'cell' END AS level,
+       day, governorate, enodeb_name, cell_name, sum(total_traffic_gb) AS traffic_gb,
+       avg(avg_users) AS avg_users_mean, avg(prb_load_dl) AS avg_prb_load_dl,
+       count(*) AS n_rows, count(DISTINCT cell_name) AS n_cells
+FROM (SELECT DISTINCT ON (row_id) * FROM enriched) WHERE day IS NOT NULL
+GROUP BY day, ROLLUP (governorate, enodeb_name, cell_name)
+"""
+CELL_REPORTING_GAPS_SQL = _WITH + """
+, days AS (SELECT DISTINCT cell_name, day FROM enriched WHERE cell_name IS NOT NULL AND day IS NOT NULL),
+newest AS (SELECT max(day) AS newest FROM days),
+silent AS (
+  SELECT f.cell_name, CAST(g.day AS DATE) AS day
+  FROM (SELECT cell_name, min(day) AS first FROM days GROUP BY 1) f, newest,
+       LATERAL (SELECT unnest(generate_series(f.first, newest, INTERVAL 1 DAY)) AS day) g
+  ANTI JOIN days d ON d.cell_name = f.cell_name AND d.day = CAST(g.day AS DATE)),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY cell_name ORDER BY day) AS INTEGER) AS run FROM silent)
+SELECT cell_name, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS n_days,
+       max(day) = (SELECT newest FROM newest) AS is_open
+FROM runs GROUP BY cell_name, run
+"""
 _SERIES = _WITH + """
 , daily AS (
   SELECT governorate, day AS ds, avg(avg_users) AS y FROM enriched

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cellpulse.models import arima, detectors, lstm
 from cellpulse.operators import models as md
@@ -85,7 +86,7 @@ def test_lstm_gradient_matches_finite_differences():
 def test_autoencoder_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(10, 4))
-    params = detectors.fit_autoencoder(x, epochs=1, seed=2)["params"]
+    params = detectors.fit_autoencoder(x, steps=1, seed=2)["params"]
     _, grads = detectors.autoencoder_loss_and_grads(params, x)
     for layer in range(len(params)):
         for j in range(2):
@@ -117,25 +118,54 @@ def test_detectors_rank_planted_outliers_on_top(kind):
     if kind == "iforest":
         scores = detectors.isolation_scores(detectors.fit_isolation_forest(z, seed=0), z)
     else:
-        scores = detectors.reconstruction_scores(detectors.fit_autoencoder(z, seed=0), z)
+        scores = detectors.reconstruction_scores(detectors.fit_autoencoder(z, seed=0)["params"], z)
     top = np.argsort(-scores)[: int(0.01 * len(z))]
     assert np.sum(top >= 2000) >= 18
 
 
-@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0], ids=["broadcast", "salted_cogroup"])
-def test_every_row_is_scored_including_null_groups(spark, broadcast_bytes):
+def test_every_row_is_scored_alike_by_sent_and_by_paired_models(spark):
     rng = np.random.default_rng(9)
     # made-up readings: one big group, a small one, and a NULL group
     rows = [(i, "big" if i < 3000 else ("small" if i < 3050 else None), *map(float, rng.normal(size=4))) for i in range(3060)]
     rows += [(5, "big", 0.0, 0.0, 0.0, None)]  # a repeated row id with a missing feature
     df = spark.createDataFrame(rows, "row_id long, governorate string, a double, b double, c double, d double")
-    out = md.detect_anomalies(df, ["governorate"], ["a", "b", "c", "d"], md.isolation_forest_detector(trees=20),
-                              sample_rows=500, slice_rows=700, broadcast_bytes=broadcast_bytes)
-    got = out.groupBy("governorate").count().collect()
-    assert {r.governorate: r["count"] for r in got} == {"big": 3001, "small": 50, None: 10}
-    assert out.where("score IS NULL").count() == 0
-    flagged = out.where("is_anomaly").count()
-    assert 0 < flagged < 0.05 * len(rows)
+    both = {"forest": md.IsolationForest(trees=20), "network": md.Autoencoder(steps=50)}
+    by_path = []
+    for broadcast_bytes in (64 << 20, 0):
+        out = md.detect_anomalies(df, ["governorate"], ["a", "b", "c", "d"], both, slice_rows=700, broadcast_bytes=broadcast_bytes)
+        got = out.toPandas().sort_values(["row_id", "a"]).reset_index(drop=True)
+        assert got["governorate"].value_counts(dropna=False).to_dict() == {"big": 3001, "small": 50, None: 10}
+        for name in both:
+            assert got[f"score_{name}"].notna().all()
+            # One percent of all rows of a group lie above its 99th percentile.
+            flagged = got[got[f"is_anomaly_{name}"]]["governorate"].value_counts(dropna=False).to_dict()
+            assert flagged == {"big": 30, "small": 1, None: 1}
+        by_path.append(got)
+    for name in both:
+        np.testing.assert_allclose(by_path[0][f"score_{name}"], by_path[1][f"score_{name}"], rtol=1e-6)
+
+
+def test_each_tree_draws_its_rows_from_the_whole_group(spark):
+    df = spark.range(60_000).selectExpr("id AS row_id", "id % 3 = 0 AS g").withColumn("n", F.expr("if(g, 20000L, 40000L)"))
+    df = df.union(spark.range(100).selectExpr("id", "CAST(NULL AS boolean)", "100L"))
+    drawn = md.tree_samples(df, ["g"], "row_id", trees=10, sample=256).toPandas()
+    sizes = drawn.groupby(["g", "_tree"], dropna=False).size()
+    assert sorted(sizes) == [100] * 10 + [256] * 20
+    assert not drawn.duplicated(["g", "_tree", "row_id"]).any()
+    for _, tree in drawn[drawn["g"].notna()].groupby(["g", "_tree"]):
+        assert 20_000 < tree["row_id"].mean() < 40_000
+
+
+def test_detectors_flag_one_percent_of_every_governorate(spark):
+    from cellpulse.plans import models
+
+    out = models.anomaly_model_comparison(spark, scale_dir("sf0.1")).collect()
+    assert len(out) > 20
+    for r in out:
+        for flagged in (r.n_flagged_iforest, r.n_flagged_autoencoder):
+            assert flagged <= r.n_rows / 100 + 1
+        if r.n_rows > 1000:
+            assert r.n_flagged_autoencoder >= r.n_rows / 100 - 5
 
 
 def test_forecast_queries_cover_every_governorate(spark):
@@ -153,8 +183,8 @@ def test_detector_scores_repeat_across_runs_and_partitionings(spark):
     # made-up readings for two groups
     rows = [(i, "g1" if i % 3 else "g2", *map(float, rng.normal(size=4))) for i in range(2000)]
     df = spark.createDataFrame(rows, "row_id long, governorate string, a double, b double, c double, d double")
-    det = md.autoencoder_detector(epochs=50)
-    one = {r.row_id: r.score for r in md.detect_anomalies(df.repartition(3), ["governorate"], ["a", "b", "c", "d"], det, sample_rows=300).collect()}
-    two = {r.row_id: r.score for r in md.detect_anomalies(df.repartition(7), ["governorate"], ["a", "b", "c", "d"], det, sample_rows=300).collect()}
+    det = {"network": md.Autoencoder(steps=50)}
+    one = {r.row_id: r.score_network for r in md.detect_anomalies(df.repartition(3), ["governorate"], ["a", "b", "c", "d"], det, slice_rows=300).collect()}
+    two = {r.row_id: r.score_network for r in md.detect_anomalies(df.repartition(7), ["governorate"], ["a", "b", "c", "d"], det, slice_rows=300).collect()}
     assert one.keys() == two.keys()
     assert all(one[k] == pytest.approx(two[k], rel=1e-9) for k in one)

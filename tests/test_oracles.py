@@ -38,6 +38,9 @@ CASES = [
     (trends.forecast_ar1, trends.FORECAST_AR1_SQL),
     (trends.linear_trend_forecast, trends.LINEAR_TREND_FORECAST_SQL),
     (trends.ar1_holdout_evaluation, trends.AR1_HOLDOUT_EVALUATION_SQL),
+    (trends.network_daily_rollup, trends.NETWORK_DAILY_ROLLUP_SQL),
+    (trends.cell_reporting_gaps, trends.CELL_REPORTING_GAPS_SQL),
+    (readings.cell_load_percentile_bands, readings.CELL_LOAD_PERCENTILE_BANDS_SQL),
     (runs.model_leaderboard, runs.MODEL_LEADERBOARD_SQL),
     (runs.run_history, runs.RUN_HISTORY_SQL),
     (runs.training_curves, runs.TRAINING_CURVES_SQL),

@@ -108,3 +108,15 @@ def test_shuffled_bracket_join_gives_the_same_percentiles(spark):
         else:
             spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
     assert shuffled == broadcast
+
+
+def test_large_groups_send_only_the_values_near_the_wanted_ranks(spark):
+    import cellpulse.operators.quantiles as q
+
+    n = 20 * SMALL_GROUP
+    df = spark.range(n).select(F.lit("hot").alias("k"), F.xxhash64("id").cast("double").alias("_v"))
+    edges = F.percentile_approx("_v", [0.5 - q._MARGIN, 0.5 + q._MARGIN], q.DEFAULT_ACCURACY)
+    groups = df.groupBy("k").agg(F.count("_v").alias("n_values"), edges.alias("_edges"))
+    near = q.values_near_ranks(df, groups, ["k"], 1)
+    assert near.count() < 0.001 * n
+    assert near.where("_kind = 1").count() == 1
