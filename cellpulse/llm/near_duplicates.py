@@ -3,9 +3,10 @@
 A document is seen as its runs of five words, each labelled with how often it
 occurred before. Every sketch takes the few of them with the smallest hashes
 and keeps them in text order, so equal sketches mean that two texts share
-passages in the same order. Documents that share a sketch are candidates; each
-is compared with the leader of those that share it, by a banded alignment of
-their words.
+passages in the same order. Documents that share a sketch are candidates and are
+compared by a banded alignment of their words: first each with one leader of
+those that share it, then with more and more of the others, until all that share
+a sketch are in one class or compared.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from cellpulse.sinks.workspace import materialize
 RUN_WORDS = 5
 SKETCH_RUNS = 3
 SKETCHES = 16
+#: Further leaders of a sketch in the first round after the common one, and how
+#: many times more each later round has.
+LEADERS = 16
+MORE_LEADERS = 4
 #: Up to so many candidate pairs are sent to every task.
 BROADCAST_PAIRS = 1_000_000
 
@@ -155,17 +160,18 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
+def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs ``doc_id, leader``: for every sketch, and for every two neighbouring
-    sketches, each document with the first of those that share them.
+    sketches, each document with the first of those that share them. Also the
+    documents of every shared sketch but its leader: ``key, doc_id, n_words``.
 
     The order is one hash of the id, so the documents of a large group mostly
     meet the same leader, however many sketches they share.
     """
     rank = F.struct(F.xxhash64("doc_id").alias("rank"), F.col("doc_id").alias("leader"))
     following = F.get("keys", (F.col("place") + 1) % SKETCHES)
-    keyed = sketches.select("doc_id", "keys", F.posexplode("keys").alias("place", "key")).select(
-        "doc_id", "key", following.alias("next_key")
+    keyed = sketches.select("doc_id", "n_words", "keys", F.posexplode("keys").alias("place", "key")).select(
+        "doc_id", "n_words", "key", following.alias("next_key")
     )
     keyed = materialize(keyed, "sketch_keys")
     first = lambda rows, by: rows.groupBy(*by).agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -174,7 +180,8 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     both = ["key", "next_key"]
     closer = shared.drop("leader").join(first(shared, both).select(*both, F.col("first.leader").alias("leader")), both)
     pairs = shared.select("doc_id", "leader").union(closer.select("doc_id", "leader"))
-    return pairs.where("doc_id != leader").distinct()
+    members = shared.where("doc_id != leader").select("key", "doc_id", "n_words")
+    return pairs.where("doc_id != leader").distinct(), members
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
@@ -199,6 +206,51 @@ def _verified(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFr
     ).mapInArrow(aligned, "doc_id bigint, leader bigint")
 
 
+def _classes(distinct: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
+    """``node, component`` for every document of ``distinct`` that is linked.
+
+    In each round, some documents of every sketch that still spans several
+    components meet all those of its other components, and then leave it: they
+    have nobody left to meet. A sketch is done when one component is left in it,
+    at the latest when all its documents have led.
+    """
+    pairs, members = _candidates(distinct)
+    ordered = [F.least("doc_id", "leader").alias("low"), F.greatest("doc_id", "leader").alias("high")]
+    pairs = materialize(pairs, "candidate_pairs")
+    compared = pairs.select(*ordered)
+    classes = connected_components(materialize(_verified(pairs, sketched, threshold), "duplicate_links"))
+    longest, shortest = F.greatest("n_words", "leader_words"), F.least("n_words", "leader_words")
+    near_length = longest - shortest <= F.floor((1 - threshold) * longest + 1e-9)
+    n_leaders = LEADERS
+    while True:
+        members = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        members = members.withColumn("component", F.coalesce("component", "doc_id"))
+        spans = members.groupBy("key").agg(
+            F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")
+        )
+        # A document's draw is the same in all its sketches, so that they share leaders.
+        draw = F.pmod(F.xxhash64("doc_id", F.lit(n_leaders)), F.lit(1 << 20))
+        members = members.join(spans.where("least < most").select("key", "n"), "key")
+        members = materialize(members.withColumn("leads", draw * F.col("n") < n_leaders << 20).drop("n"), "open_sketches")
+        if members.isEmpty():
+            return classes
+        leaders = members.where("leads").select(
+            "key",
+            F.col("doc_id").alias("leader"),
+            F.col("n_words").alias("leader_words"),
+            F.col("component").alias("leader_component"),
+        )
+        pairs = members.join(leaders, "key").where((F.col("component") != F.col("leader_component")) & near_length)
+        pairs = pairs.select("doc_id", "leader", *ordered).dropDuplicates(["low", "high"])
+        pairs = materialize(pairs.join(compared, ["low", "high"], "left_anti").select("doc_id", "leader"), "candidate_pairs")
+        compared = compared.union(pairs.select(*ordered))
+        links = materialize(_verified(pairs, sketched, threshold), "duplicate_links")
+        if not links.isEmpty():
+            classes = connected_components(classes.select("node", "component").union(links))
+        members = members.where("not leads").select("key", "doc_id", "n_words")
+        n_leaders *= MORE_LEADERS
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document of ``docs`` (columns ``doc_id``, ``text``):
     ``class_id``, the smallest id that it reaches by links, and ``kept``,
@@ -217,10 +269,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     )
     sketched = materialize(sketched, "order_sketches")
     alone = copies.select(F.col("first_id").alias("doc_id"))
-    distinct = sketched.select("doc_id", "keys").join(alone, "doc_id", "left_semi")
-    pairs = materialize(_candidates(distinct), "candidate_pairs")
-    links = materialize(_verified(pairs, sketched, threshold), "duplicate_links")
-    classes = connected_components(links)
+    n_words = (F.octet_length("words") / 4).cast("int").alias("n_words")
+    distinct = sketched.select("doc_id", "keys", n_words).join(alone, "doc_id", "left_semi")
+    classes = _classes(distinct, sketched, threshold)
     worded = keyed.select("doc_id", "hash_1", "hash_2", F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("worded"))
     return (
         worded.join(copies, ["hash_1", "hash_2"])

@@ -51,6 +51,17 @@ def test_near_duplicate_classes(odd_docs, no_docs):
     assert near_duplicate_classes(no_docs).count() == 0
 
 
+def test_pages_that_only_resemble_one_article(spark):
+    # Made-up words: every page is the article with a passage of its own at its own place.
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    article = words(300)
+    pages = [article[:at] + words(54) + article[at:] for at in range(0, 300, 2)]
+    rows = [(k, " ".join(text)) for k, text in enumerate([*pages, article])]
+    classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.class_id for r in classes} == {0} and len(classes) == 151
+
+
 def test_passages_are_found_and_others_left(odd_docs, no_docs):
     found = near_duplicate_passages(odd_docs).collect()
     assert {frozenset((r.doc_id, r.other_id)) for r in found} >= {frozenset((4, 5))}
