@@ -69,6 +69,29 @@ def test_passages_are_found_and_others_left(odd_docs, no_docs):
     assert near_duplicate_passages(no_docs).count() == 0
 
 
+def test_common_passage_over_many_partitions(spark, monkeypatch):
+    # Made-up words: 600 texts of their own around one passage.
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage = words(60)
+    rows = [(k, " ".join(words(40) + passage + words(40))) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    settings = {"spark.sql.shuffle.partitions": "38", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    found = []
+    try:
+        for k, value in settings.items():
+            spark.conf.set(k, value)
+        for part in (10_000, 50):
+            monkeypatch.setattr("cellpulse.llm.passages.PART_WINDOWS", part, raising=False)
+            found.append({tuple(r) for r in near_duplicate_passages(docs).collect()})
+    finally:
+        for k, value in before.items():
+            spark.conf.set(k, value)
+    assert {i for r in found[0] for i in r[:2]} == set(range(600))
+    assert found[0] == found[1]
+
+
 def test_repeated_strings_go_everywhere(odd_docs, odd_texts, no_docs):
     length = 200
     texts = {doc_id: (text or "").encode() for doc_id, text, _ in odd_texts}
