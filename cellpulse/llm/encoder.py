@@ -1,9 +1,10 @@
-"""Byte-level BPE encoding of whole texts that encodes each distinct word once.
+"""BPE encoding of whole texts that encodes each distinct word once.
 
-A byte-level tokenizer splits text before any merge, and a space that is
-followed by a visible character always opens a new piece. Text can therefore be
-cut there, and every word is encoded once per worker process and looked up
-afterwards. The ids equal those of encoding the whole text.
+A BPE tokenizer splits text before any merge. A space that is followed by a
+visible character always opens a new piece, or belongs to none where the
+tokenizer drops white space. Text can therefore be cut there, and every word is
+encoded once per worker process and looked up afterwards. Texts that spell out a
+special token are encoded whole. The ids equal those of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._drops_space = len(self._encode(["\x20"])[0]) == 0
         vocabulary = self._tokenizer.get_vocab()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -51,9 +53,25 @@ class WordEncoder:
         encoded = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(e.ids, dtype=np.uint32) for e in encoded]
 
+    def _cut(self, text: str | None) -> list[str]:
+        if not text or any(token in text for token in self._special):
+            return [text or ""]
+        return _CUT.split(text)
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, encoded many at once, and where words seem to start."""
+        parts = [words[i : i + _JOINED] for i in range(0, len(words), _JOINED)]
+        if not self._drops_space or not self._special:
+            ids = np.concatenate(self._encode(["\x20" + "\x20".join(part) for part in parts]))
+            return ids, np.flatnonzero(self._opens_word[ids])
+        # No word holds a special token, so one can mark where each word ends.
+        token, mark = next(iter(self._special.items()))
+        ids = np.concatenate(self._encode(["".join(word + token for word in part) for part in parts]))
+        marks = np.flatnonzero(ids == mark)
+        return ids[ids != mark], np.append(0, marks[:-1] - np.arange(len(marks) - 1))
+
     def _learn(self, words: list[str]) -> None:
-        ids = np.concatenate(self._encode(["\x20" + "\x20".join(words[i : i + _JOINED]) for i in range(0, len(words), _JOINED)]))
-        starts = np.flatnonzero(self._opens_word[ids])
+        ids, starts = self._joined(words)
         if len(starts) != len(words):  # a space inside a word, in front of unusual white space
             each = self._encode(["\x20" + w for w in words])
             ids = np.concatenate(each)
@@ -75,7 +93,7 @@ class WordEncoder:
         and the number of ids of each text. A null text counts as empty."""
         if len(self._known) > self._max_words:
             self._forget()
-        pieces = [_CUT.split(t) if t else [""] for t in texts]
+        pieces = [self._cut(t) for t in texts]
         words = [w for p in pieces for w in p[1:]]
         places = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
         unknown = np.flatnonzero(places < 0)

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellpulse.llm.encoder import default_tokenizer, worker_encoder
 from cellpulse.llm.tables import documents
+from cellpulse.llm.words import slices
 
-TEXTS_AT_ONCE = 256
 #: Tokens that are packed together; bounds a task's memory.
 WINDOW_TOKENS = 1 << 20
 #: A piece of n tokens costs LINEAR * n + n * n; attention outweighs the rest
@@ -96,20 +96,18 @@ def _packed(
         left = [(d, s + int(k), ids[k:], n) for (d, s, ids, n), k in zip(pieces, done) if k < len(ids)]
         return placed, left
 
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
-            ids, n = encoder.encode(part.column(1).to_pylist(), end_id)
-            for doc_id, own in zip(part.column(0).to_pylist(), np.split(ids, np.cumsum(n)[:-1])):
-                for start in range(0, len(own), capacity):
-                    waiting.append((doc_id, start, own[start : start + capacity], len(own)))
-            held += len(ids)
-            if held >= max(WINDOW_TOKENS, capacity):
-                n_sequences = held // capacity
-                placed, left = pack(waiting, n_sequences, capacity)
-                yield rows(waiting, placed, next_sequence)
-                next_sequence += n_sequences
-                waiting, held = left, sum(len(p[2]) for p in left)
+    for part in slices(batches):
+        ids, n = encoder.encode(part.column(1).to_pylist(), end_id)
+        for doc_id, own in zip(part.column(0).to_pylist(), np.split(ids, np.cumsum(n)[:-1])):
+            for start in range(0, len(own), capacity):
+                waiting.append((doc_id, start, own[start : start + capacity], len(own)))
+        held += len(ids)
+        if held >= max(WINDOW_TOKENS, capacity):
+            n_sequences = held // capacity
+            placed, left = pack(waiting, n_sequences, capacity)
+            yield rows(waiting, placed, next_sequence)
+            next_sequence += n_sequences
+            waiting, held = left, sum(len(p[2]) for p in left)
     # The rest fills whole sequences, then shorter ones whose lengths are
     # powers of two, which need no padding either.
     size = capacity

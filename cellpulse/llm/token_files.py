@@ -26,10 +26,10 @@ from pyspark.sql.window import Window
 from cellpulse.llm import simple8b
 from cellpulse.llm.encoder import default_tokenizer, worker_encoder
 from cellpulse.llm.tables import documents
+from cellpulse.llm.words import slices
 from cellpulse.sinks.workspace import new_output_path
 
 #: Texts encoded at once, and ids after which a block is closed.
-TEXTS_AT_ONCE = 256
 BLOCK_IDS = 1 << 18
 
 BLOCKS = (
@@ -61,17 +61,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int)
         }
         return pa.RecordBatch.from_pydict(row)
 
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
-            encoded, n = encoder.encode(part.column(1).to_pylist(), end_id)
-            doc_ids += part.column(0).to_pylist()
-            ids.append(encoded)
-            lengths.append(n)
-            held += len(encoded)
-            if held >= BLOCK_IDS:
-                yield close()
-                doc_ids, ids, lengths, held, block = [], [], [], 0, block + 1
+    for part in slices(batches):
+        encoded, n = encoder.encode(part.column(1).to_pylist(), end_id)
+        doc_ids += part.column(0).to_pylist()
+        ids.append(encoded)
+        lengths.append(n)
+        held += len(encoded)
+        if held >= BLOCK_IDS:
+            yield close()
+            doc_ids, ids, lengths, held, block = [], [], [], 0, block + 1
     if doc_ids:
         yield close()
 

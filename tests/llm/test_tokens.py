@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cellpulse.llm import simple8b
-from cellpulse.llm.encoder import default_tokenizer
+from cellpulse.llm.encoder import WordEncoder, default_tokenizer
 from cellpulse.llm.packing import pack_documents
 from cellpulse.llm.token_files import read_token_ids, read_token_index, write_token_files
 from odd_rows import no_docs, odd_docs, odd_texts
@@ -42,6 +43,17 @@ def test_token_files_hold_the_ids_in_document_order(spark, odd_docs, odd_texts,
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_word_by_word_equals_encoding_whole_texts(name):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        tokenizer_json = f.read()
+    texts = ["one <|endoftext|> two", "a  <|endoftext|>  b", "<|endoftext|>", None, "", " ", "x\u0391\u03a3 \u03a3. don't 'S", "\t a  \u0308b\u00a0c"]
+    plain = Tokenizer.from_str(tokenizer_json)
+    ids, n = WordEncoder(tokenizer_json).encode(texts, 7)
+    want = [[*plain.encode(text or "", add_special_tokens=False).ids, 7] for text in texts]
+    assert [own.tolist() for own in np.split(ids, np.cumsum(n)[:-1])] == want
+
+
 def test_packing_places_every_token_once(odd_docs, odd_texts, encode):
     want = {doc_id: [*encode(text), 1] for doc_id, text, _ in odd_texts}
     pieces = pack_documents(odd_docs, end_id=1, capacity=256).toPandas()
