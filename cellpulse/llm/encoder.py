@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Sequence
 from itertools import repeat
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 
@@ -38,6 +39,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
         self._drops_space = len(self._encode(["\x20"])[0]) == 0
+        self._drops_case = np.array_equal(*self._encode([ascii_uppercase, ascii_lowercase]))
         vocabulary = self._tokenizer.get_vocab()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -56,6 +58,8 @@ class WordEncoder:
     def _cut(self, text: str | None) -> list[str]:
         if not text or any(token in text for token in self._special):
             return [text or ""]
+        if self._drops_case:  # fewer distinct words
+            text = text.encode().lower().decode()
         return _CUT.split(text)
 
     def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
