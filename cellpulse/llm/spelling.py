@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellpulse.llm.streams import starts_of_groups, whole_groups
 from cellpulse.sinks.workspace import materialize
 
 LETTER_RUN = "[A-Za-zÀ-ÿ]+"
@@ -30,6 +31,8 @@ BLOCK_WORDS = 2048
 BLOCK_LETTERS = 1 << 18
 #: Cells of a matrix, and of a comparison, that a task holds at once.
 CELLS = 1 << 21
+#: What tells apart two pairs of blocks.
+UNIT = ["shorter", "group", "first", "second"]
 PAIRS = "word string, n bigint, other string, other_n bigint"
 
 
@@ -67,25 +70,8 @@ def _grouped(words: DataFrame) -> DataFrame:
     return rows.select("word", "n", "length", "open", "shorter", "group", "block", *ends)
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The sorted rows in tables that end where a pair of blocks ends."""
-    held: list[pa.RecordBatch] = []
-    cells = 0
-    for batch in batches:
-        held.append(batch)
-        cells += batch.num_rows * int(np.max(batch.column("length").to_numpy(), initial=0))
-        if cells < CELLS:
-            continue
-        rows = pa.Table.from_batches(held).combine_chunks()
-        unit = [rows.column(c).to_numpy() for c in ("shorter", "group", "first", "second")]
-        same = np.logical_and.reduce([values == values[-1] for values in unit])
-        end = len(rows) - int(np.argmin(same[::-1])) if not same.all() else 0
-        if end:
-            yield rows.slice(0, end)
-        held = rows.slice(end).to_batches()
-        cells = sum(b.num_rows * int(np.max(b.column("length").to_numpy(), initial=0)) for b in held)
-    if held:
-        yield pa.Table.from_batches(held)
+def _cells(batch: pa.RecordBatch) -> int:
+    return batch.num_rows * int(np.max(batch.column("length").to_numpy(), initial=0))
 
 
 def _common(letters: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -138,15 +124,11 @@ def near_rows(words: list[str], unit: np.ndarray, block: np.ndarray, part: np.nd
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _units(batches):
-        column = {c: rows.column(c).to_numpy() for c in ("group", "first", "second", "block", "open", "shorter")}
-        changes = np.zeros(len(rows), dtype=bool)
-        for name in ("shorter", "group", "first", "second"):
-            changes[1:] |= column[name][1:] != column[name][:-1]
-        pairs = near_rows(
-            rows.column("word").to_pylist(), np.cumsum(changes), column["block"], column["open"], column["shorter"]
-        )
-        here, there = pa.array(np.concatenate([pairs, pairs[:, ::-1]]).T[0]), pa.array(np.concatenate([pairs, pairs[:, ::-1]]).T[1])
+    for rows in whole_groups(batches, UNIT, _cells, CELLS):
+        unit = np.cumsum(starts_of_groups(rows, UNIT))
+        block, part, shorter = (rows.column(c).to_numpy() for c in ("block", "open", "shorter"))
+        pairs = near_rows(rows.column("word").to_pylist(), unit, block, part, shorter)
+        here, there = (pa.array(np.concatenate([pairs[:, side], pairs[:, 1 - side]])) for side in (0, 1))
         word, n = rows.column("word").combine_chunks(), rows.column("n").combine_chunks()
         columns = [word.take(here), n.take(here), word.take(there), n.take(there)]
         yield pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in PAIRS.split(", ")])
@@ -155,8 +137,7 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_words(words: DataFrame) -> DataFrame:
     """``word, n, other, other_n`` for every two of the distinct ``words`` (columns
     ``word``, ``n``) that differ by one code point, in both directions."""
-    unit = ["shorter", "group", "first", "second"]
-    rows = _grouped(words).repartition("group", "first", "second").sortWithinPartitions(*unit, "block")
+    rows = _grouped(words).repartition("group", "first", "second").sortWithinPartitions(*UNIT, "block")
     return rows.mapInArrow(_near, PAIRS)
 
 
