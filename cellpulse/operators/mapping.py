@@ -18,29 +18,40 @@ from cellpulse.operators.joins import null_safe_join
 from cellpulse.operators.quantiles import exact_percentiles
 
 
-def load_scale(df: DataFrame, metric: str, sigma: float = 5.0, alias: str = "score") -> DataFrame:
-    """Scale ``metric`` linearly onto [0, 1] for a colour ramp.
-
-    The range runs from ``max(min, mean - sigma*s)`` to ``min(max, mean + sigma*s)``
-    with ``s`` the population standard deviation of the non-null values; values
-    are clamped into it. NULL values score NULL, and every row scores NULL when
-    the range is empty.
-    """
+def scale_range(df: DataFrame, metric: str, sigma: float = 5.0, weight: str | None = None) -> DataFrame:
+    """One row ``(_lo, _hi)``: the colour range of ``metric``, from
+    ``max(min, mean - sigma*s)`` to ``min(max, mean + sigma*s)`` with ``s`` the
+    population standard deviation of the non-null values. With ``weight``, each row
+    stands for so many."""
     m = F.col(metric)
-    stats = df.agg(
-        F.min(m).alias("_min"),
-        F.max(m).alias("_max"),
-        F.avg(m).alias("_mean"),
-        F.stddev_pop(m).alias("_sd"),
-    ).select(
+    if weight is None:
+        mean, deviation = F.avg(m), F.stddev_pop(m)
+    else:
+        n = F.when(m.isNotNull(), F.col(weight))
+        mean = F.sum(m * n) / F.sum(n)
+        deviation = F.sqrt(F.greatest(F.sum(m * m * n) / F.sum(n) - mean * mean, F.lit(0.0)))
+    stats = df.agg(F.min(m).alias("_min"), F.max(m).alias("_max"), mean.alias("_mean"), deviation.alias("_sd"))
+    return stats.select(
         F.greatest(F.col("_min"), F.col("_mean") - F.lit(sigma) * F.col("_sd")).alias("_lo"),
         F.least(F.col("_max"), F.col("_mean") + F.lit(sigma) * F.col("_sd")).alias("_hi"),
     )
-    joined = df.crossJoin(F.broadcast(stats))
-    lo, hi = F.col("_lo"), F.col("_hi")
+
+
+def with_score(df: DataFrame, limits: DataFrame, metric: str, alias: str = "score") -> DataFrame:
+    """Add where ``metric`` lies in the range of :func:`scale_range`, from 0 to 1."""
+    m, lo, hi = F.col(metric), F.col("_lo"), F.col("_hi")
     clamped = F.when(m < lo, lo).when(m > hi, hi).otherwise(m)
     score = F.when(m.isNotNull() & (hi > lo), (clamped - lo) / (hi - lo))
-    return joined.withColumn(alias, score).drop("_lo", "_hi")
+    return df.crossJoin(F.broadcast(limits)).withColumn(alias, score).drop("_lo", "_hi")
+
+
+def load_scale(df: DataFrame, metric: str, sigma: float = 5.0, alias: str = "score") -> DataFrame:
+    """Scale ``metric`` linearly onto [0, 1] for a colour ramp.
+
+    Values outside the range of :func:`scale_range` are clamped into it. NULL
+    values score NULL, and every row scores NULL when the range is empty.
+    """
+    return with_score(df, scale_range(df, metric, sigma), metric, alias)
 
 
 def percentile_bands(

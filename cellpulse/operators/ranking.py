@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.operators.quantiles import approx_percentiles, exact_median, exact_percentiles
+from cellpulse.operators.quantiles import approx_percentiles, exact_median
+from cellpulse.operators.value_counts import OTHER_BUCKET, median_of_counts, top_of_counts, value_counts
 from cellpulse.sinks.workspace import materialize
 
-OTHER_BUCKET = "Other"
-
 
 def median_by(
     df: DataFrame,
@@ -50,15 +49,16 @@ def top_terms(
 
     Returns ``(bucket, is_other, alias, n_rows)``. Rows with a NULL key are in
     no bucket. "Other" takes the median of its raw rows, not a median of
-    medians, and is omitted when empty. Only the ``n`` winners are broadcast,
-    a size fixed by ``n``; the "Other" median runs through the skew-safe
-    exact operator as one group, since it is by construction the largest.
+    medians, and is omitted when empty. Exact medians all follow from one table
+    of value counts, so ``df`` is read once. Only the ``n`` winners are broadcast.
     """
     alias = alias or f"median_{metric}"
     keyed = df.where(F.col(key).isNotNull())
-    per_key = median_by(keyed, key, metric, "_m", exact=exact, accuracy=accuracy)
-    # The n winners feed both the result and the "Other" filter; checkpointing
-    # them (n rows) keeps the per-key medians from being computed twice.
+    if exact:
+        counts = materialize(value_counts(keyed, [key], metric), "value_counts")
+        medians = materialize(median_of_counts(counts, [key], metric, alias), "medians")
+        return top_of_counts(counts, medians, key, metric, n, alias, other)
+    per_key = median_by(keyed, key, metric, "_m", exact=False, accuracy=accuracy)
     winners = materialize(per_key.orderBy(F.col("_m").desc_nulls_last(), F.col(key).asc()).limit(n))
     top = winners.select(
         F.col(key).alias("bucket"),
@@ -68,13 +68,8 @@ def top_terms(
     )
     if not other:
         return top
-    # The winners' medians are already known; only the rest needs a median,
-    # taken over its raw rows as one group.
     rest = keyed.join(F.broadcast(winners.select(key)), key, "left_anti")
-    if exact:
-        rest_median = exact_percentiles(rest, [], metric, [0.5])
-    else:
-        rest_median = approx_percentiles(rest, [], metric, [0.5], accuracy)
+    rest_median = approx_percentiles(rest, [], metric, [0.5], accuracy)
     other_row = rest_median.where(F.col("n_rows") > 0).select(
         F.lit(OTHER_BUCKET).alias("bucket"),
         F.lit(True).alias("is_other"),

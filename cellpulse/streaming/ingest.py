@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellpulse.functions.enrich import enrich_readings
-from cellpulse.sinks.table import STORED_COLUMNS
+from cellpulse.sinks.table import write_kpi_table
 from cellpulse.sources import payloads
 
 
@@ -39,9 +39,8 @@ def write_batch(files: DataFrame, batch_id: int, table: str, rejects: str) -> No
         bad = parsed.where(F.col("_reject").isNotNull()).select(
             "file_path", "line_no", "line", F.col("_reject").alias("reason")
         )
-        rows = enrich_readings(good)
-        cols = ["file_path", "line_no"] + [c for c in STORED_COLUMNS if c != "row_id"]
-        rows.select(*cols).write.mode("overwrite").partitionBy("day").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        batch = os.path.join(table, f"batch_id={batch_id}")
+        write_kpi_table(enrich_readings(good), batch, "overwrite", keep=["file_path", "line_no"])
         bad.write.mode("overwrite").parquet(os.path.join(rejects, f"batch_id={batch_id}"))
     finally:
         parsed.unpersist()
