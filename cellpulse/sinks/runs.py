@@ -1,12 +1,16 @@
 """Experiment runs as tables: the same layout as ``model_runs`` and ``run_metrics``.
 
-A run store is a folder with three Parquet tables:
+A run store is a folder of Parquet tables:
 
 * ``model_runs``: one row per run (run_id, experiment, model, governorate,
   status, start_time, end_time, params as a list of key/value pairs);
 * ``run_metrics``: one row per logged value (run_id, metric, value, step,
-  logged_at);
-* ``predictions``: what each run predicted, partitioned by ``run_id``.
+  logged_at); training losses have their epoch as the step;
+* ``predictions``: what each run predicted;
+* ``models``: each run's fitted model.
+
+The last two have columns of their own for each experiment. They lie in folders
+by experiment and batch, so that their number doesn't grow with that of the runs.
 
 Runs are written by the executors with ``append``; every file name is new, so
 concurrent jobs can log into the same store. Run ids are derived from a
@@ -47,19 +51,25 @@ def log_runs(
     group: str = "governorate",
     model: str = "model",
     batch_id: str | None = None,
+    by: Sequence[str] = (),
+    losses: str | None = None,
+    fitted: Sequence[str] = (),
 ) -> DataFrame:
-    """Log one finished run per row of ``results`` (one row per group and model).
+    """Log one finished run per row of ``results`` (one row per group, model and ``by``).
 
     ``metrics`` are columns of ``results`` written as run metrics at step 0;
-    ``params`` are logged with the group added as ``governorate``.
+    ``params`` are logged with the group added as ``governorate``, and ``by``.
+    ``losses`` is a column of training losses, one for each epoch, and ``fitted``
+    are the columns that make up the fitted model.
     ``predictions`` (keyed by ``group`` and ``model``) are written under each
     run's id. Returns ``results`` with a ``run_id`` column.
     """
     batch_id = batch_id or uuid.uuid4().hex
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    with_id = results.withColumn("run_id", run_id_column(batch_id, group, model))
+    with_id = results.withColumn("run_id", run_id_column(batch_id, group, model, *by))
     pairs = [F.struct(F.lit(k).alias("key"), F.lit(str(v)).alias("value")) for k, v in params.items()]
     pairs.append(F.struct(F.lit("governorate").alias("key"), F.col(group).cast("string").alias("value")))
+    pairs += [F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value")) for c in by]
     pairs.append(F.struct(F.lit("batch_id").alias("key"), F.lit(batch_id).alias("value")))
     runs = with_id.select(
         "run_id",
@@ -81,10 +91,28 @@ def log_runs(
         F.lit(0).cast("bigint").alias("step"),
         F.current_timestamp().alias("logged_at"),
     )
+    if losses:
+        epochs = with_id.select("run_id", F.posexplode(losses).alias("step", "value"))
+        epochs = epochs.select("run_id", F.lit("train_loss").alias("metric"), "value", (F.col("step") + 1).cast("bigint").alias("step"))
+        stacked = stacked.unionByName(epochs.withColumn("logged_at", F.current_timestamp()))
     stacked.write.mode("append").parquet(os.path.join(store, "run_metrics"))
+    own = f"experiment={experiment}/batch_id={batch_id}"
     if predictions is not None:
-        preds = predictions.withColumn("run_id", run_id_column(batch_id, group, model))
-        preds.write.mode("append").partitionBy("run_id").parquet(os.path.join(store, "predictions"))
+        preds = predictions.withColumn("run_id", run_id_column(batch_id, group, model, *by))
+        preds.write.mode("append").parquet(os.path.join(store, "predictions", own))
+    if fitted:
+        with_id.select("run_id", *fitted).write.mode("append").parquet(os.path.join(store, "models", own))
     # Last, so that a run listed as finished has all its results.
     runs.write.mode("append").parquet(os.path.join(store, "model_runs"))
     return with_id
+
+
+def read_store(spark: SparkSession, store: str, table: str, experiment: str, batch_id: str) -> DataFrame:
+    """The rows of one batch in one of the store's tables."""
+    if table in ("predictions", "models"):
+        return spark.read.parquet(os.path.join(store, table, f"experiment={experiment}/batch_id={batch_id}"))
+    in_batch = F.exists("params", lambda p: (p["key"] == "batch_id") & (p["value"] == batch_id))
+    runs = spark.read.parquet(os.path.join(store, "model_runs")).where(in_batch & (F.col("experiment") == experiment))
+    if table == "model_runs":
+        return runs
+    return spark.read.parquet(os.path.join(store, table)).join(runs.select("run_id"), "run_id", "left_semi")

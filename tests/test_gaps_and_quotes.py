@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellpulse.operators.models import lstm_fit_predict, sarima_fit_predict, seasonal_ar1_fit_predict
+from cellpulse.operators.models import FORECASTERS, seasonal_ar1_fit_predict
 from cellpulse.schema import N_FIELDS
 from cellpulse.sources.payloads import parse_lines
 
@@ -16,12 +16,12 @@ def weekly(n: int) -> np.ndarray:
     return 100 + 20 * np.sin(2 * np.pi * np.arange(n) / 7) + rng.normal(0, 0.3, n)
 
 
-@pytest.mark.parametrize("forecast", [sarima_fit_predict, lstm_fit_predict])
-def test_gap_keeps_the_weekly_season(forecast):
+@pytest.mark.parametrize("name", ["sarima_1_1_1_0_1_1_7", "lstm"])
+def test_gap_keeps_the_weekly_season(name):
     truth = weekly(98)
     series = pd.DataFrame({"ds": pd.date_range("2024-01-01", periods=84), "y": truth[:84]})
     series.loc[78:80, "y"] = np.nan
-    yhat, status = forecast(series, 14, 0)
+    yhat, status = FORECASTERS[name](series, 14, 0)
     assert status == "ok"
     assert np.sqrt(np.mean((yhat - truth[84:]) ** 2)) < 5
 

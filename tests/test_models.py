@@ -23,19 +23,53 @@ def test_arima_recovers_planted_coefficients():
     z = np.zeros(n)
     for t in range(1, n):
         z[t] = 0.2 + phi * z[t - 1] + e[t] + theta * e[t - 1]
-    fit = arima.fit_arima_111(np.cumsum(z))
-    assert abs(fit["phi"] - phi) < 0.1 and abs(fit["theta"] - theta) < 0.1
+    fit = arima.fit(np.cumsum(z), (1, 1, 1))
+    assert abs(fit["ar"][0] - phi) < 0.1 and abs(fit["ma"][0] - theta) < 0.1
 
 
-def test_arima_search_finds_the_css_minimum():
+def test_seasonal_ar_terms_are_recovered():
+    rng = np.random.default_rng(4)
+    n, phi, seasonal = 1500, 0.5, 0.6
+    e = rng.normal(0, 1, n)
+    w = np.zeros(n)
+    for t in range(8, n):
+        w[t] = phi * w[t - 1] + seasonal * w[t - 7] - phi * seasonal * w[t - 8] + e[t]
+    y = np.zeros(n + 7)
+    for t in range(n):
+        y[t + 7] = y[t] + w[t]
+    fit = arima.fit(y, (1, 0, 0), (1, 1, 0))
+    assert abs(fit["ar"][0] - phi) < 0.1 and abs(fit["sar"][0] - seasonal) < 0.1
+    flat = arima.forecast(arima.fit(np.arange(60.0) % 7, (0, 0, 0), (0, 1, 0)), 14)
+    assert np.allclose(flat, np.arange(60, 74) % 7)
+
+
+@pytest.mark.parametrize("order", [(1, 1, 0), (1, 1, 1), (2, 1, 1), (2, 1, 2)])
+def test_arima_fit_reaches_the_least_sum_of_squares(order):
+    """No stationary and invertible coefficients from a plain search do better."""
+    p, _, q = order
     rng = np.random.default_rng(5)
-    y = 100 + np.cumsum(rng.normal(0.1, 2, 150))
-    fit = arima.fit_arima_111(y)
+    y = 100 + np.cumsum(rng.normal(0.1, 2, 80)) + 8 * np.sin(np.arange(80))
     z = np.diff(y)
-    fine = np.array([[p, q, 0.0] for p in np.linspace(-0.99, 0.99, 100) for q in np.linspace(-0.99, 0.99, 100)])
-    sse, _ = arima._profile_sse(z, fine, 0)
-    best, _ = arima._profile_sse(z, np.array([[fit["phi"], fit["theta"], 0.0]]), 0)
-    assert best[0] <= sse.min() + 1e-9
+
+    def squares(phi, theta, c):
+        e = np.zeros(len(z))
+        for t in range(p, len(z)):
+            e[t] = z[t] - c - phi @ z[t - p : t][::-1] - sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
+        return e @ e
+
+    fit = arima.fit(y, order)
+    assert fit["css"] == pytest.approx(squares(fit["ar"], fit["ma"], fit["c"]))
+    for poly in ([1, *-fit["ar"]], [1, *fit["ma"]]):
+        assert all(abs(root) < 1 for root in np.roots(poly))
+    best, at = np.inf, None
+    for k in range(3000):
+        near = at is not None and k % 3
+        point = at + rng.normal(0, 0.1, p + q + 1) if near else np.append(rng.uniform(-1, 1, p + q) * 1.5, rng.normal(0, 1))
+        if all(abs(r) < 1 for poly in ([1, *-point[:p]], [1, *point[p : p + q]]) for r in np.roots(poly)):
+            found = squares(point[:p], point[p : p + q], point[-1])
+            if found < best:
+                best, at = found, point
+    assert fit["css"] <= 1.001 * best
 
 
 def test_fallbacks_for_short_or_constant_series():
@@ -61,7 +95,7 @@ def test_seasonal_models_beat_last_value_on_weekly_pattern():
 def test_lstm_beats_last_value_on_sine():
     t = np.arange(210)
     y = 20 + 5 * np.sin(2 * np.pi * t / 7)
-    yhat, status = md.lstm_fit_predict(_series(y[:-14]), 14, 0)
+    yhat, status = md.FORECASTERS["lstm"](_series(y[:-14]), 14, 0)
     assert status == "ok"
     assert np.sqrt(np.mean((y[-14:] - yhat) ** 2)) < np.sqrt(np.mean((y[-14:] - y[-15]) ** 2))
 
