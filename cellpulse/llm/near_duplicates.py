@@ -23,11 +23,8 @@ from cellpulse.llm.tables import documents
 from cellpulse.llm.words import mix, slices, word_hashes
 from cellpulse.sinks.workspace import materialize
 
-#: Words in a run, runs in a sketch, and sketches of a document. Two texts that
-#: share 80% of their runs miss each other in all sketches once in 90,000 times.
+#: Words in a run.
 RUN_WORDS = 5
-SKETCH_RUNS = 3
-SKETCHES = 16
 #: Further leaders of a sketch in the first round after the common one, and how
 #: many times more each later round has.
 LEADERS = 16
@@ -144,11 +141,11 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
     return banded_distance(a.tolist(), b.tolist(), most) <= most
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], sketch_runs: int, n_sketches: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, counts = word_hashes(batch.column("text"))
         runs, n_runs = word_runs(words, counts, RUN_WORDS)
-        keys = order_sketches(runs, n_runs, SKETCH_RUNS, SKETCHES).view(np.int64)
+        keys = order_sketches(runs, n_runs, sketch_runs, n_sketches).view(np.int64)
         short = (words >> np.uint64(32)).astype("<u4")
         ends = np.cumsum(counts)
         yield pa.RecordBatch.from_pydict(
@@ -169,7 +166,7 @@ def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     meet the same leader, however many sketches they share.
     """
     rank = F.struct(F.xxhash64("doc_id").alias("rank"), F.col("doc_id").alias("leader"))
-    following = F.get("keys", (F.col("place") + 1) % SKETCHES)
+    following = F.get("keys", (F.col("place") + 1) % F.size("keys"))
     keyed = sketches.select("doc_id", "n_words", "keys", F.posexplode("keys").alias("place", "key")).select(
         "doc_id", "n_words", "key", following.alias("next_key")
     )
@@ -251,7 +248,9 @@ def _classes(distinct: DataFrame, sketched: DataFrame, threshold: float) -> Data
         n_leaders *= MORE_LEADERS
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, threshold: float = 0.8, sketch_runs: int = 6, n_sketches: int = 32
+) -> DataFrame:
     """One row per document of ``docs`` (columns ``doc_id``, ``text``):
     ``class_id``, the smallest id that it reaches by links, and ``kept``,
     whether that is its own.
@@ -259,13 +258,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     Two documents are linked if their texts are equal or at least ``threshold``
     of the longer one's words stay unedited. Equal texts are compared as one.
     Null texts and texts without a word are linked with nothing.
+
+    A sketch holds ``sketch_runs`` runs of five words. The more it holds, the fewer
+    texts share one that have only a passage in common. Two texts that share 80% of
+    their runs then need more sketches to meet: with 6 runs and 32 sketches, they
+    miss each other in all of them once in 15,000 times.
     """
     hashes = [F.xxhash64(F.lit(seed), "text").alias(f"hash_{seed}") for seed in (1, 2)]
     keyed = docs.select("doc_id", *hashes, "text")
     copies = keyed.groupBy("hash_1", "hash_2").agg(F.min("doc_id").alias("first_id"))
     copies = materialize(copies, "distinct_texts")
     sketched = docs.select("doc_id", "text").mapInArrow(
-        _sketched, "doc_id bigint, keys array<bigint>, words binary"
+        lambda batches: _sketched(batches, sketch_runs, n_sketches), "doc_id bigint, keys array<bigint>, words binary"
     )
     sketched = materialize(sketched, "order_sketches")
     alone = copies.select(F.col("first_id").alias("doc_id"))

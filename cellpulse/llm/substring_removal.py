@@ -25,9 +25,6 @@ from cellpulse.llm.tables import documents
 from cellpulse.llm.words import mix, slices, text_bytes
 from cellpulse.sinks.workspace import materialize
 
-#: Bytes of a gram; a power of two, and less than the strings' length. Longer
-#: grams are shared by fewer texts, but give more segments.
-GRAM = 128
 #: String starts in a piece of a segment.
 PIECE = 64
 #: Bytes of segments that are held, and of pieces that are sorted, together.
@@ -37,6 +34,12 @@ SORTED_BYTES = 1 << 18
 SEGMENTS = "doc_id bigint, start int, n int, anchor bigint, anchor_at int, digest binary"
 
 
+def gram_bytes(length: int) -> int:
+    """Bytes of a gram: the largest power of two up to a third of the strings' length.
+    Longer grams are shared by fewer texts, but give more segments."""
+    return 1 << max(0, (length // 3).bit_length() - 1)
+
+
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """First string start, number of string starts, anchor place and anchor hash
     of every segment in the texts that ``offsets`` mark in ``data``."""
@@ -46,13 +49,14 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     grams = data.astype(np.uint64) + np.uint64(1)
     step = 1
     base = np.array([0x9E3779B97F4A7C15], dtype=np.uint64)
-    while step < GRAM:
+    gram = gram_bytes(length)
+    while step < gram:
         grams = grams[:-step] * base + grams[step:]
         base, step = base * base, 2 * step
     grams = mix(grams)
     # The hash's upper half above the place: ties go to the first gram.
     low = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-    window, width = length - GRAM + 1, 1
+    window, width = length - gram + 1, 1
     while 2 * width <= window:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
