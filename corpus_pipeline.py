@@ -21,6 +21,10 @@ from cellpulse.llm.tables import documents
 from cellpulse.sinks.workspace import materialize
 
 
+#: A repeated passage is at least this long: less than 50 words, more than common phrases.
+PASSAGE_BYTES = 240
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass every quality rule."""
     return judge(docs).where("kept").select(docs.columns)
@@ -34,13 +38,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once out of the texts.
+    """Cut strings of ``PASSAGE_BYTES`` that occur more than once out of the texts.
 
     Characters that a cut splits go too. Documents of which nothing is left are
     dropped; untouched ones stay as they are."""
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(left)
-    cut = remove_repeated(docs, 400).where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text)
+    cut = remove_repeated(docs, PASSAGE_BYTES).where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text)
     n_chars = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.char_length("text").cast("bigint"))
     return cut.withColumn("n_chars", n_chars).select(docs.columns)
 
