@@ -7,7 +7,7 @@ from odd_rows import prose
 
 
 def test_repeated_passages_go_and_clean_documents_stay(spark):
-    passage = prose(90, 55)
+    passage = prose(90, 45)  # long made-up words: as many bytes as 50 common ones
     assert len(passage) < 400
     rows = [(k, prose(k, 80), "en", "web", 0) for k in range(6)]
     rows += [(10 + k, f"{prose(20 + k, 70)} {passage} {prose(40 + k, 70)}", "en", "web", 0) for k in range(3)]
