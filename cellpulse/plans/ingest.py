@@ -17,6 +17,7 @@ from cellpulse.sinks.ndjson import to_ndjson, write_ndjson
 from cellpulse.sinks.table import read_kpi_table, write_kpi_table
 from cellpulse.sinks.workspace import materialize, new_output_path
 from cellpulse.sources import payloads
+from cellpulse.sources.csv_files import file_headers, read_lines, split_kpi_files
 from cellpulse.sources.tables import cell_readings, kpi_files
 
 
@@ -125,6 +126,30 @@ def kpi_store_load(spark: SparkSession, data_dir: str, table_path: str | None =
     return stored.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def load_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Load all KPI files under ``folder``, of any size, into the store, and account for each.
+
+    ``<store>/readings`` gets the enriched rows by day, ``<store>/refused`` the unchanged
+    lines of files that are not UTF-8 throughout: those are refused whole. One row per
+    file: ``file_path``, ``status``, and over its stored rows ``n_rows``, ``n_null_day``,
+    ``first_day``, ``last_day`` and ``traffic_gb``. A file without a line has no row."""
+    lines = read_lines(spark, folder)
+    files = materialize(file_headers(lines), "files")
+    rows, refused = split_kpi_files(lines, files)
+    write_kpi_table(enrich_readings(rows), f"{store}/readings", keep=["file_path"])
+    refused.write.parquet(f"{store}/refused")
+    per_file = read_kpi_table(spark, f"{store}/readings").groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("day").isNull()).alias("n_null_day"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("total_traffic_gb").alias("traffic_gb"),
+    )
+    status = F.when(F.col("readable"), "loaded").otherwise("refused").alias("status")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_null_day")]
+    return files.join(per_file, "file_path", "left").select("file_path", status, *counts, "first_day", "last_day", "traffic_gb")
+
+
 # Physical lines of every payload, each marked blank or not, and each file's
 # header (its first non-blank line), as DuckDB SQL over kpi_files.
 _PAYLOAD_LINES_CTE = r"""
