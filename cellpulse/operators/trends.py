@@ -142,3 +142,44 @@ def lagged(series: DataFrame, keys: Sequence[str], col: str, k: int, alias: str)
     """
     w = Window.partitionBy(*keys).orderBy("ds")
     return series.withColumn(alias, F.lag(col, k).over(w))
+
+
+def days_until_full(daily: DataFrame, key: str, full: float = 99.999, horizon: int = 365) -> DataFrame:
+    """When each key's daily value reaches ``full``, apart from its weekly pattern.
+
+    ``daily`` has one row ``(key, day, y)`` per day with a value. Least squares fit
+    ``y`` by a slope over time and a level for each weekday. Returns ``(key, n_days,
+    slope, full_on)``: the slope per day, and the first of the ``horizon`` days after the
+    newest day of any key on which the fit is at least ``full``. Both are NULL unless all
+    weekdays have a value and one of them has two.
+
+    Deviations from a weekday's mean give the slope, so a key's fit is two aggregates
+    whose size is bounded by its weekdays."""
+    newest = daily.agg(F.max("day").alias("_newest"))
+    t = F.datediff("day", "_newest").cast("double")
+    weekdays = (
+        daily.crossJoin(F.broadcast(newest))
+        .groupBy(key, "_newest", F.weekday("day").alias("_weekday"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.avg(t).alias("_t"),
+            F.avg("y").alias("_y"),
+            (F.covar_pop(t, F.col("y")) * F.count(F.lit(1))).alias("_ty"),
+            (F.var_pop(t) * F.count(F.lit(1))).alias("_tt"),
+        )
+    )
+    unique = (F.count(F.lit(1)) == 7) & (F.max("_n") > 1)
+    level = F.struct("_weekday", "_t", "_y")
+    fits = weekdays.groupBy(key, "_newest").agg(
+        F.sum("_n").alias("n_days"),
+        F.when(unique, F.sum("_ty") / F.sum("_tt")).alias("slope"),
+        F.array_sort(F.collect_list(level)).alias("_levels"),
+    )
+
+    def is_full(ahead):
+        own = F.get("_levels", F.weekday(F.date_add("_newest", ahead)))
+        return own["_y"] + F.col("slope") * (ahead - own["_t"]) >= full
+
+    days = F.filter(F.sequence(F.lit(1), F.lit(horizon)), is_full)
+    first = F.when(F.col("slope").isNotNull(), F.date_add("_newest", F.get(days, 0)))
+    return fits.select(key, "n_days", "slope", first.alias("full_on"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators import forecast as fc
-from cellpulse.operators.trends import daily_rollup, daily_series, holdout, kpi_trend, reporting_gaps
+from cellpulse.operators.trends import daily_rollup, daily_series, days_until_full, holdout, kpi_trend, reporting_gaps
 from cellpulse.plans.common import HORIZON_DAYS, enriched_readings
 from cellpulse.plans.sql import ENRICHED_READINGS_CTE
 from cellpulse.sinks.runs import log_runs, run_store
@@ -241,3 +241,39 @@ path AS (
 SELECT t.governorate, 'ar1' AS model, sqrt(avg(power(t.y - p.v, 2))) AS rmse, count(*) AS n
 FROM test t JOIN path p USING (governorate, k) GROUP BY 1
 """
+
+
+def cell_capacity_runout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each cell runs full: its growth in downlink load over 30 days, apart from the
+    weekly pattern, and the first day expected at 100%."""
+    loads = enriched_readings(spark, data_dir).where("cell_name IS NOT NULL AND day IS NOT NULL AND prb_load_dl BETWEEN 0 AND 100")
+    # Read for the newest day and for the fits, and small: one row per cell and day.
+    daily = materialize(loads.groupBy("cell_name", "day").agg(F.avg("prb_load_dl").alias("y")), "daily_loads")
+    fits = days_until_full(daily, "cell_name")
+    return fits.select("cell_name", "n_days", (30 * F.col("slope")).alias("growth_30d"), "full_on")
+
+
+CELL_CAPACITY_RUNOUT_SQL = (
+    "WITH "
+    + ENRICHED_READINGS_CTE
+    + """,
+daily AS (
+  SELECT cell_name, day, isodow(day) AS wd, day - DATE '2024-01-01' AS t, avg(prb_load_dl) AS y
+  FROM enriched WHERE cell_name IS NOT NULL AND day IS NOT NULL AND prb_load_dl BETWEEN 0 AND 100
+  GROUP BY cell_name, day),
+means AS (SELECT cell_name, wd, avg(t) AS mt, avg(y) AS my FROM daily GROUP BY cell_name, wd),
+fit AS (
+  SELECT cell_name, count(*) AS n_days,
+         CASE WHEN count(DISTINCT wd) = 7 AND count(*) > 7
+              THEN sum((t - mt) * (y - my)) / sum((t - mt) * (t - mt)) END AS b
+  FROM daily JOIN means USING (cell_name, wd) GROUP BY cell_name),
+ahead AS (
+  SELECT CAST((SELECT max(day) FROM daily) + CAST(k AS INTEGER) AS DATE) AS day FROM range(1, 366) r(k)),
+reached AS (
+  SELECT cell_name, min(a.day) AS full_on
+  FROM fit JOIN means USING (cell_name) JOIN ahead a ON isodow(a.day) = wd
+  WHERE my + b * ((a.day - DATE '2024-01-01') - mt) >= 99.999
+  GROUP BY cell_name)
+SELECT cell_name, n_days, 30 * b AS growth_30d, full_on FROM fit LEFT JOIN reached USING (cell_name)
+"""
+)

@@ -71,3 +71,10 @@ LARGE = [
 def test_large_groups_match_duckdb(spark, query, sql):
     data_dir = scale_dir("sf0.1")
     assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_capacity_runout_matches_duckdb(spark, scale):
+    # Sums of deviations differ in their last digits with the order of the days.
+    data_dir = scale_dir(scale)
+    assert_same_rows(trends.cell_capacity_runout(spark, data_dir), data_dir, trends.CELL_CAPACITY_RUNOUT_SQL, digits=6)
