@@ -17,7 +17,8 @@ def test_repeated_passages_go_and_clean_documents_stay(spark):
     middle = " ".join(passage.split()[5:-5])
     for doc_id, text, *_ in rows:
         if 10 <= doc_id < 20:
-            assert middle not in kept[doc_id] and prose(doc_id + 10, 70) in kept[doc_id]
+            # Letters next to the passage may be the same by chance and go with it.
+            assert middle not in kept[doc_id] and prose(doc_id + 10, 70)[:-10] in kept[doc_id]
         else:
             assert kept[doc_id] == text
 
