@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.columns import week_start
+from cellpulse.operators.quantiles import exact_percentiles
 
 
 def _not_null(cols: Sequence[str]) -> Column:
@@ -124,6 +125,46 @@ def reporting_gaps(df: DataFrame, key: str, day: str = "day") -> DataFrame:
     return gaps.where("gap_start <= gap_end").select(key, "gap_start", "gap_end", n_days, "is_open")
 
 
+def unbroken_runs(df: DataFrame, keys: Sequence[str], day: str = "day") -> DataFrame:
+    """The run of consecutive days that each key's day belongs to: ``(keys..., day,
+    run_start, run_end)``, one row per key and day. Rows without key or day are left out."""
+    days = df.where(_not_null([*keys, day])).select(*keys, day).distinct()
+    # Within a run, the day and its number among the key's days grow alike.
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(day))
+    run = Window.partitionBy(*keys, "_run")
+    days = days.withColumn("_run", F.date_sub(day, number))
+    return days.withColumns({"run_start": F.min(day).over(run), "run_end": F.max(day).over(run)}).drop("_run")
+
+
+def period_shift(
+    df: DataFrame, key: str, metrics: Sequence[str], day: str = "day", last_days: int = 7, days_before: int = 28
+) -> DataFrame:
+    """How far each metric of a key moved in the last days, against the time before.
+
+    The last period ends on the newest day of ``df``. Returns ``(key, kpi, median_before,
+    median_week, n_before, n_week, shift)`` for every metric with a value in both: the
+    medians' difference in interquartile ranges of the time before, NULL if that range is 0.
+    """
+    newest = F.lit(df.agg(F.max(day)).first()[0]).cast("date")
+    recent = df.where(F.col(key).isNotNull() & (F.col(day) > F.date_sub(newest, last_days + days_before)))
+    recent = recent.select(key, (F.col(day) > F.date_sub(newest, last_days)).alias("_last"), *metrics)
+    values = recent.unpivot([key, "_last"], list(metrics), "kpi", "_value").where("_value IS NOT NULL")
+    found = exact_percentiles(values, [key, "kpi", "_last"], "_value", [0.25, 0.5, 0.75])
+
+    def of(column: str, last: bool, p: float):
+        return F.max(F.when((F.col("_last") == last) & (F.col("p") == p), F.col(column)))
+
+    both = found.groupBy(key, "kpi").agg(
+        of("percentile", False, 0.5).alias("median_before"),
+        of("percentile", True, 0.5).alias("median_week"),
+        of("n_values", False, 0.5).alias("n_before"),
+        of("n_values", True, 0.5).alias("n_week"),
+        (of("percentile", False, 0.75) - of("percentile", False, 0.25)).alias("_range"),
+    )
+    shift = F.when(F.col("_range") != 0, (F.col("median_week") - F.col("median_before")) / F.col("_range"))
+    return both.where("n_before > 0 AND n_week > 0").withColumn("shift", shift).drop("_range")
+
+
 def holdout(series: DataFrame, keys: Sequence[str], n: int = 14) -> DataFrame:
     """Split each key's non-null points: the ``n`` latest are 'test', the rest
     'train' (a series of ``n`` points or fewer is all test)."""

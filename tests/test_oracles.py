@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cellpulse.plans import dashboard, ingest, readings, runs, trends
+from cellpulse.plans import dashboard, ingest, quality, readings, runs, trends
 from conftest import assert_same_rows, scale_dir
 
 CASES = [
@@ -41,6 +41,7 @@ CASES = [
     (trends.network_daily_rollup, trends.NETWORK_DAILY_ROLLUP_SQL),
     (trends.cell_reporting_gaps, trends.CELL_REPORTING_GAPS_SQL),
     (readings.cell_load_percentile_bands, readings.CELL_LOAD_PERCENTILE_BANDS_SQL),
+    (quality.weekly_kpi_shift, quality.WEEKLY_KPI_SHIFT_SQL),
     (runs.model_leaderboard, runs.MODEL_LEADERBOARD_SQL),
     (runs.run_history, runs.RUN_HISTORY_SQL),
     (runs.training_curves, runs.TRAINING_CURVES_SQL),
