@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 from cellpulse.llm.near_duplicates import banded_distance, near_duplicate_classes
-from cellpulse.llm.passages import near_duplicate_passages
+from cellpulse.llm.passages import compact_windows, near_duplicate_passages, smallest_ahead
 from cellpulse.llm.substring_removal import remove_repeated
 from cellpulse.llm.suffixes import common_prefixes, suffix_array
 from cellpulse.llm.vector_dedup import near_duplicate_vectors
@@ -69,27 +69,45 @@ def test_passages_are_found_and_others_left(odd_docs, no_docs):
     assert near_duplicate_passages(no_docs).count() == 0
 
 
-def test_common_passage_over_many_partitions(spark, monkeypatch):
+def test_compact_windows_represent_every_stretch():
+    rng = np.random.default_rng(3)
+    for top in (2, 5, 1000):
+        values = rng.integers(0, top, 60)
+        windows = compact_windows(values, 7)
+        assert len(set(windows)) == len(windows)
+        for low in range(60):
+            assert smallest_ahead(values, 9)[low] == values[low : low + 9].min()
+            for high in range(low + 6, 60):
+                at = low + int(values[low : high + 1].argmin())
+                assert sum(a <= low and b == at and high <= c for a, b, c in windows) == 1
+    assert len(compact_windows(np.zeros(1_000_000, dtype=np.uint64), 46)) == 1_000_000 - 45
+
+
+def test_common_passage_over_many_partitions(spark):
     # Made-up words: 600 texts of their own around one passage.
     rng = random.Random(9)
     words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
     passage = words(60)
     rows = [(k, " ".join(words(40) + passage + words(40))) for k in range(600)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    settings = {"spark.sql.shuffle.partitions": "38", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    before = {k: spark.conf.get(k) for k in settings}
-    found = []
-    try:
-        for k, value in settings.items():
-            spark.conf.set(k, value)
-        for part in (10_000, 50):
-            monkeypatch.setattr("cellpulse.llm.passages.PART_WINDOWS", part, raising=False)
-            found.append({tuple(r) for r in near_duplicate_passages(docs).collect()})
-    finally:
-        for k, value in before.items():
-            spark.conf.set(k, value)
-    assert {i for r in found[0] for i in r[:2]} == set(range(600))
-    assert found[0] == found[1]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(38)
+    found = near_duplicate_passages(docs).collect()
+    assert {i for r in found for i in (r.doc_id, r.other_id)} == set(range(600))
+    assert {r.doc_id for r in found if (r.start, r.n_words) == (40, 60)} == set(range(1, 600))
+    assert all(r.start >= 40 and r.start + r.n_words <= 100 for r in found)
+
+
+def test_passages_around_a_line_that_most_texts_share(spark):
+    # Made-up words: every text holds one line; the passages around it are shared by two texts each.
+    rng = random.Random(10)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    line = words(15)
+    rows = []
+    for k in range(0, 800, 2):
+        passage = words(25) + line + words(20)
+        rows += [(i, " ".join(words(30) + passage + words(30))) for i in (k, k + 1)]
+    rng.shuffle(rows)
+    found = near_duplicate_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {frozenset((r.doc_id, r.other_id)) for r in found} == {frozenset((k, k + 1)) for k in range(0, 800, 2)}
 
 
 def test_repeated_strings_go_everywhere(odd_docs, odd_texts, no_docs):
