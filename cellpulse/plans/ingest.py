@@ -48,7 +48,7 @@ def process_payloads_to_ndjson(spark: SparkSession, data_dir: str, output_path:
     by ``(file_id, line_no)``. Parsing and JSON encoding run once: the keyed
     documents are written to the shared folder, and both the NDJSON files and
     the returned frame are read from there."""
-    docs = materialize(payload_documents(kpi_files(spark, data_dir)), "payload_documents_keyed")
+    docs = materialize(payload_documents(kpi_files(spark, data_dir)), "payload_documents_keyed", "zstd")
     write_ndjson(docs, output_path or new_output_path(spark, "payload_documents"))
     return docs
 
@@ -56,7 +56,8 @@ def process_payloads_to_ndjson(spark: SparkSession, data_dir: str, output_path:
 def export_index_documents(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Render loaded rows as index documents, write them as NDJSON, and return
     ``(row_id, document)``."""
-    docs = materialize(to_ndjson(enrich_readings(cell_readings(spark, data_dir)), ["row_id"]), "index_documents_keyed")
+    docs = to_ndjson(enrich_readings(cell_readings(spark, data_dir)), ["row_id"])
+    docs = materialize(docs, "index_documents_keyed", "zstd")
     write_ndjson(docs, output_path or new_output_path(spark, "index_documents"))
     return docs
 

@@ -41,7 +41,13 @@ def to_ndjson(df: DataFrame, keep: list[str], day: str = "day") -> DataFrame:
     return df.select(*keep, index_document(day).alias("document"))
 
 
-def write_ndjson(docs: DataFrame, path: str, document: str = "document", mode: str = "errorifexists") -> str:
-    """Write the documents as NDJSON text files (one object per line) under ``path``."""
-    docs.select(document).write.mode(mode).text(path)
+def write_ndjson(
+    docs: DataFrame, path: str, document: str = "document", mode: str = "errorifexists", compression: str = "gzip"
+) -> str:
+    """Write the documents as NDJSON text files (one object per line) under ``path``.
+
+    Every line repeats all field names, so compressed files take about a tenth of the
+    room. Spark reads them as they are; ``compression="none"`` writes plain text.
+    """
+    docs.select(document).write.mode(mode).text(path, compression=compression)
     return path
