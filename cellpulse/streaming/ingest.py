@@ -56,11 +56,20 @@ def ingest_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     pattern: str = "*.csv",
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest query. With ``available_now`` it drains the folder and stops."""
+    """Start the ingest query. With ``available_now`` it drains the folder and stops.
+
+    A batch can be bounded by its number of files or by their bytes. Every batch has
+    a fixed cost, so a bound by size suits a folder of very many small files.
+    """
+    if max_files_per_trigger and max_bytes_per_trigger:
+        raise ValueError("bound a batch by its files or by their size, not by both")
     reader = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     files = reader.load(landing).select(

@@ -56,6 +56,21 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     assert read_ingested(spark, table).count() == before
 
 
+def test_small_files_share_a_batch_up_to_its_size(spark):
+    root = tempfile.mkdtemp(prefix="cellpulse-stream-test-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for k in range(120):
+        with open(os.path.join(landing, f"{k}.csv"), "w", encoding="utf-8") as out:
+            out.write("header\n05-01-2024,site\n")
+    for size, enough in ((1_000_000, lambda n: n == 1), (1_000, lambda n: 2 <= n <= 5)):
+        table, rejects, ckpt = (os.path.join(root, f"{n}_{size}") for n in ("table", "rejects", "checkpoint"))
+        ingest_stream(spark, landing, table, rejects, ckpt, max_bytes_per_trigger=size).awaitTermination(300)
+        lines = spark.read.parquet(f"{rejects}/*")
+        assert lines.count() == lines.select("file_path").distinct().count() == 120
+        assert enough(len([n for n in os.listdir(rejects) if n.startswith("batch_id=")]))
+
+
 def test_csv_reader_and_table_round_trip(spark):
     root = tempfile.mkdtemp(prefix="cellpulse-table-test-")
     landing = os.path.join(root, "landing")
