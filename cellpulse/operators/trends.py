@@ -8,13 +8,19 @@ grows with the number of readings; models work on series, not raw rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.columns import week_start
 from cellpulse.operators.quantiles import exact_percentiles
+from cellpulse.sinks.workspace import materialize
+
+#: Readings of one key that a task takes into memory together.
+ROWS_AT_ONCE = 200_000
 
 
 def _not_null(cols: Sequence[str]) -> Column:
@@ -136,6 +142,33 @@ def unbroken_runs(df: DataFrame, keys: Sequence[str], day: str = "day") -> DataF
     return days.withColumns({"run_start": F.min(day).over(run), "run_end": F.max(day).over(run)}).drop("_run")
 
 
+def _shifts(metrics: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The rows of :func:`period_shift` from all recent readings of one key."""
+
+    def percentile(ordered: np.ndarray, n: np.ndarray, p: float) -> np.ndarray:
+        place, column = p * (np.maximum(n, 1) - 1), np.arange(ordered.shape[1])
+        low, high = ordered[np.floor(place).astype(int), column], ordered[np.ceil(place).astype(int), column]
+        return low + (high - low) * (place - np.floor(place))
+
+    def shifts(rows: pd.DataFrame) -> pd.DataFrame:
+        values = rows[list(metrics)].to_numpy(dtype=float)
+        last = rows["_last"].to_numpy(dtype=bool)
+        before, week = (np.sort(values[period], axis=0) for period in (~last, last))  # missing values last
+        n_before, n_week = (np.count_nonzero(~np.isnan(v), axis=0) for v in (before, week))
+        both = np.flatnonzero((n_before > 0) & (n_week > 0))
+        before, week, n_before, n_week = before[:, both], week[:, both], n_before[both], n_week[both]
+        low, median, high = (percentile(before, n_before, p) for p in (0.25, 0.5, 0.75)) if len(both) else [np.zeros(0)] * 3
+        median_week = percentile(week, n_week, 0.5) if len(both) else np.zeros(0)
+        moved, width = median_week - median, high - low
+        shift = np.divide(moved, width, out=np.full(len(both), np.nan), where=width != 0)
+        columns = {"median_before": median, "median_week": median_week, "n_before": n_before, "n_week": n_week, "shift": shift}
+        found = pd.DataFrame({"kpi": np.array(metrics, dtype=object)[both], **columns})
+        found.insert(0, "key", rows.iloc[0, 0])
+        return found
+
+    return shifts
+
+
 def period_shift(
     df: DataFrame, key: str, metrics: Sequence[str], day: str = "day", last_days: int = 7, days_before: int = 28
 ) -> DataFrame:
@@ -144,10 +177,25 @@ def period_shift(
     The last period ends on the newest day of ``df``. Returns ``(key, kpi, median_before,
     median_week, n_before, n_week, shift)`` for every metric with a value in both: the
     medians' difference in interquartile ranges of the time before, NULL if that range is 0.
+    Whole readings are grouped by key, so each travels once; only the metrics of keys with
+    more than ``ROWS_AT_ONCE`` readings are ranked one by one, over many tasks.
     """
     newest = F.lit(df.agg(F.max(day)).first()[0]).cast("date")
     recent = df.where(F.col(key).isNotNull() & (F.col(day) > F.date_sub(newest, last_days + days_before)))
     recent = recent.select(key, (F.col(day) > F.date_sub(newest, last_days)).alias("_last"), *metrics)
+    large = recent.groupBy(key).count().where(F.col("count") > ROWS_AT_ONCE).select(key)
+    large = materialize(large, "large_keys")
+    schema = "key string, kpi string, median_before double, median_week double, n_before bigint, n_week bigint, shift double"
+    grouped = recent.join(F.broadcast(large), key, "left_anti").groupBy(key).applyInPandas(_shifts(metrics), schema)
+    # NaN stands for a missing shift there.
+    grouped = grouped.withColumn("shift", F.nanvl("shift", F.lit(None).cast("double"))).withColumnRenamed("key", key)
+    if large.isEmpty():
+        return grouped
+    return grouped.union(_ranked_shifts(recent.join(F.broadcast(large), key, "left_semi"), key, metrics))
+
+
+def _ranked_shifts(recent: DataFrame, key: str, metrics: Sequence[str]) -> DataFrame:
+    """The rows of :func:`period_shift` for keys of any number of readings."""
     values = recent.unpivot([key, "_last"], list(metrics), "kpi", "_value").where("_value IS NOT NULL")
     found = exact_percentiles(values, [key, "kpi", "_last"], "_value", [0.25, 0.5, 0.75])
 

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from cellpulse.operators import trends
 from cellpulse.plans.models import DETECTOR_FEATURES
 from cellpulse.plans.quality import site_faults, suspected_faults
 
@@ -54,3 +55,27 @@ def outlier_dir(spark, tmp_path):
 def test_a_lone_outlier_is_suspected_once(spark, outlier_dir):
     (found,) = [r for r in site_faults(spark, outlier_dir).collect() if r.row_id == 600]
     assert found.fault_end == dt.date(2024, 2, 2) and found.n_cells >= 1
+
+
+def test_weekly_shift_ranks_metrics_apart_only_for_large_keys(spark, monkeypatch):
+    rng = random.Random(6)
+    value = lambda: rng.choice([None, 1.0, rng.gauss(50, 5)])
+    rows = [
+        (name, FIRST + dt.timedelta(rng.randrange(40)), value(), value() if name == "b" else 3.0, None)
+        for name, n in (("a", 90), ("b", 25), ("c", 2), (None, 9))
+        for _ in range(n)
+    ]
+    readings = spark.createDataFrame(rows, "cell string, day date, x double, y double, z double")
+    shifts = lambda: sorted(map(tuple, trends.period_shift(readings, "cell", ["x", "y", "z"]).collect()))
+    ranked = []
+    rank = trends.exact_percentiles
+    monkeypatch.setattr(trends, "exact_percentiles", lambda *a: ranked.append(a) or rank(*a))
+    whole = shifts()
+    assert not ranked and {r[:2] for r in whole} >= {("a", "x"), ("a", "y"), ("b", "x"), ("b", "y")}
+    assert [r[6] for r in whole if r[:2] == ("a", "y")] == [None]
+    for most in (0, 50):  # every key is large, or one is
+        monkeypatch.setattr(trends, "ROWS_AT_ONCE", most)
+        apart = shifts()
+        assert ranked and [r[:2] + r[4:6] for r in apart] == [r[:2] + r[4:6] for r in whole]
+        for a, b in zip(apart, whole):
+            assert [a[k] for k in (2, 3, 6)] == pytest.approx([b[k] for k in (2, 3, 6)])
