@@ -5,7 +5,9 @@ of each other. Vectors are turned onto the principal dimensions of all vectors
 and sorted by grid cells of width eps on the leading ones. The sorted sequence
 is cut into blocks. Two blocks are joined by halving them again and again and
 skipping every pair of parts whose bounding boxes are further apart than eps.
-Only parts that may hold a link are compared, by exact cosines.
+Only parts that may hold a link are compared, by exact cosines. Every block travels
+to all blocks near it, so blocks grow with the table: there are few of them as
+long as a task can hold two.
 """
 
 from __future__ import annotations
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cellpulse.llm.components import connected_components, local_components
+from cellpulse.llm.streams import starts_of_groups, whole_groups
 from cellpulse.llm.tables import embeddings
 from cellpulse.sinks.workspace import materialize
 
-#: Vectors in a block, and in the parts that are compared whole.
+#: Vectors that a block holds at least, and those in the parts that are compared whole.
 BLOCK = 4096
 PART = 256
+#: Blocks that a table is cut into unless they would hold more than so many bytes.
+BLOCKS = 8
+BLOCK_BYTES = 32 << 20
 #: Principal dimensions in the sort key, and in bounding boxes.
 GRID_DIMENSIONS = 4
 BOX_DIMENSIONS = 16
@@ -42,6 +48,13 @@ def _unit(arrays: pa.Array, width: int) -> np.ndarray:
     return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
 
 
+def _boxes(unit: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Unit vectors on the leading axes, and the length of what the others hold,
+    which bounds the distance as well."""
+    box = unit @ axes[:, :BOX_DIMENSIONS]
+    return np.column_stack([box, np.sqrt(np.maximum(0, 1 - (box * box).sum(axis=1)))])
+
+
 def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     """Orthonormal axes of all ``embedding`` values, by descending spread. Every
     task adds up its products; Spark sums ``width * width`` cells."""
@@ -92,7 +105,7 @@ def join_blocks(unit_a, unit_b, boxes_a, boxes_b, widths_a, widths_b, weights_a,
     n_a, n = len(unit_a), len(unit_a) + (0 if same else len(unit_b))
     shift = 0 if same else n_a
     links = np.zeros(n, dtype=np.int64)
-    ends_a, ends_b = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    ends_a, ends_b, waiting = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], 0
     eps = float(np.sqrt(2 - 2 * threshold))
     for a, b in _joined_parts(boxes_a, boxes_b, slice(0, n_a), slice(0, len(unit_b)), eps, same):
         near = unit_a[a] @ unit_b[b].T >= threshold
@@ -110,34 +123,32 @@ def join_blocks(unit_a, unit_b, boxes_a, boxes_b, widths_a, widths_b, weights_a,
         tied = np.flatnonzero(label != np.arange(len(label)))
         ends_a.append(place[tied])
         ends_b.append(place[label[tied]])
+        waiting += len(tied)
+        if waiting > 4 * n:  # so that links do not pile up
+            label = local_components(n, np.concatenate(ends_a), np.concatenate(ends_b))
+            tied = np.flatnonzero(label != np.arange(n))
+            ends_a, ends_b, waiting = [tied], [label[tied]], 0
     return links, local_components(n, np.concatenate(ends_a), np.concatenate(ends_b))
 
 
-def _sorted_blocks(vectors: DataFrame, axes: np.ndarray, eps: float) -> DataFrame:
-    """Distinct vectors in grid order, ``BLOCK`` to a row, with bounding boxes."""
+def _sorted_blocks(vectors: DataFrame, axes: np.ndarray, eps: float, size: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct vectors in grid order with their ``block`` of ``size`` and ``place``,
+    and the bounding box of each block."""
     width = len(axes)
-    kept = min(BOX_DIMENSIONS, width)
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    schema = f"vec_id bigint, copies bigint, embedding {kind}, cells array<int>, box array<double>"
 
     def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = _unit(batch.column("embedding"), width)
-            box = unit @ axes[:, :kept]
-            # What the other dimensions hold bounds the distance as well.
-            rest = np.sqrt(np.maximum(0, 1 - (box * box).sum(axis=1)))
-            cells = np.floor(box[:, : min(GRID_DIMENSIONS, kept)] / eps).astype(np.int32)
-            lengths = np.diff(batch.column("embedding").offsets.to_numpy())
+            box = _boxes(_unit(batch.column("embedding"), width), axes)
+            cells = np.floor(box[:, : min(GRID_DIMENSIONS, width)] / eps).astype(np.int32)
             columns = {
-                "vec_id": batch.column("vec_id"),
-                "copies": batch.column("copies"),
-                "width": pa.array(lengths, pa.int32()),
+                **{name: batch.column(name) for name in ("vec_id", "copies", "embedding")},
                 "cells": pa.array(list(cells), pa.list_(pa.int32())),
-                "box": pa.array(list(np.column_stack([box, rest])), pa.list_(pa.float64())),
-                "unit": pa.array([row.tobytes() for row in unit], pa.binary()),
+                "box": pa.array(list(box), pa.list_(pa.float64())),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "vec_id bigint, copies bigint, width int, cells array<int>, box array<double>, unit binary"
-
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -146,7 +157,8 @@ def _sorted_blocks(vectors: DataFrame, axes: np.ndarray, eps: float) -> DataFram
             yield pa.RecordBatch.from_arrays([*batch.columns, *extra], [*batch.schema.names, "part", "at"])
 
     in_order = (
-        vectors.mapInArrow(turned, schema)
+        vectors.select("vec_id", "copies", "embedding")
+        .mapInArrow(turned, schema)
         .repartitionByRange("cells", "vec_id")
         .sortWithinPartitions("cells", "vec_id")
         .mapInArrow(numbered, f"{schema}, part int, at bigint")
@@ -155,18 +167,14 @@ def _sorted_blocks(vectors: DataFrame, axes: np.ndarray, eps: float) -> DataFram
     parts = in_order.groupBy("part").count()  # one row for each task
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    block = F.floor((F.col("first") + F.col("at")) / BLOCK)
-    rows = in_order.join(parts, "part").select(
-        block.alias("block"),
-        F.struct((F.col("first") + F.col("at")).alias("place"), "vec_id", "copies", "width", "box", "unit").alias("row"),
-    )
-    dims = range(kept + 1)
-    blocks = rows.groupBy("block").agg(
-        F.sort_array(F.collect_list("row")).alias("rows"),  # at most BLOCK of them
-        F.array(*[F.min(F.get("row.box", F.lit(k))) for k in dims]).alias("low"),
-        F.array(*[F.max(F.get("row.box", F.lit(k))) for k in dims]).alias("high"),
+    placed = in_order.join(F.broadcast(parts), "part").withColumn("place", F.col("first") + F.col("at"))
+    placed = placed.withColumn("block", F.floor(F.col("place") / size))
+    dims = range(min(BOX_DIMENSIONS, width) + 1)
+    boxes = placed.groupBy("block").agg(
+        F.array(*[F.min(F.get("box", F.lit(k))) for k in dims]).alias("low"),
+        F.array(*[F.max(F.get("box", F.lit(k))) for k in dims]).alias("high"),
     )
-    return materialize(blocks, "grid_blocks")
+    return placed.select("block", "place", "vec_id", "copies", "embedding"), materialize(boxes, "grid_blocks")
 
 
 def _near_blocks(blocks: DataFrame, eps: float) -> DataFrame:
@@ -190,33 +198,37 @@ def _near_blocks(blocks: DataFrame, eps: float) -> DataFrame:
     return left.join(right, "cell").where("a <= b").where(squared <= eps * eps + SLACK).select("a", "b").distinct()
 
 
-def _links(blocks: DataFrame, threshold: float) -> DataFrame:
+def _links(placed: DataFrame, boxes: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
     """``vec_id``, ``links`` and a connected ``other`` for each pair of blocks."""
 
-    def unpacked(rows: list[dict]):
-        unit = np.frombuffer(b"".join(r["unit"] for r in rows)).reshape(len(rows), -1)
-        columns = [np.array([r[name] for r in rows]) for name in ("box", "width", "copies", "vec_id")]
-        return unit, *columns
+    def unpacked(rows: pa.Table):
+        arrays = rows.column("embedding").combine_chunks()
+        unit = _unit(arrays, len(axes))
+        return unit, _boxes(unit, axes), np.diff(arrays.offsets.to_numpy()), rows.column("copies").to_numpy()
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                pair = {name: batch.column(name)[at].as_py() for name in ("a", "b", "rows_a", "rows_b")}
-                same = pair["a"] == pair["b"]
-                unit_a, box_a, width_a, copies_a, ids_a = unpacked(pair["rows_a"])
-                unit_b, box_b, width_b, copies_b, ids_b = unpacked(pair["rows_b"])
-                links, label = join_blocks(
-                    unit_a, unit_b, box_a, box_b, width_a, width_b, copies_a, copies_b, threshold, same
-                )
-                ids = ids_a if same else np.append(ids_a, ids_b)
+        for rows in whole_groups(batches, ["a", "b"], lambda batch: batch.num_rows, 1):
+            starts = np.flatnonzero(starts_of_groups(rows, ["a", "b"]))
+            for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(rows)]):
+                pair = rows.slice(start, end - start)
+                n_a = int(np.searchsorted(pair.column("side").to_numpy(), 1))
+                same = n_a == len(pair)
+                side_a = unpacked(pair.slice(0, n_a))
+                side_b = side_a if same else unpacked(pair.slice(n_a))
+                each = [column for both in zip(side_a, side_b) for column in both]
+                links, label = join_blocks(*each, threshold, same)
+                ids = pair.column("vec_id").to_numpy()
                 found = np.flatnonzero(links)
                 columns = {"vec_id": ids[found], "links": links[found], "other": ids[label[found]]}
                 yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64()) for k, v in columns.items()})
 
-    eps = float(np.sqrt(2 - 2 * threshold))
-    rows = lambda side: blocks.select(F.col("block").alias(side), F.col("rows").alias(f"rows_{side}"))
-    pairs = _near_blocks(blocks, eps).join(rows("a"), "a").join(rows("b"), "b").repartition("a", "b")
-    return pairs.mapInArrow(joined, "vec_id bigint, links bigint, other bigint")
+    pairs = materialize(_near_blocks(boxes, float(np.sqrt(2 - 2 * threshold))), "near_blocks")
+    sides = pairs.select("a", "b", F.lit(0).alias("side"), F.col("a").alias("block")).union(
+        pairs.where("a < b").select("a", "b", F.lit(1), "b")
+    )
+    rows = placed.join(F.broadcast(sides), "block").drop("block")
+    rows = rows.repartition("a", "b").sortWithinPartitions("a", "b", "side", "place")
+    return rows.mapInArrow(joined, "vec_id bigint, links bigint, other bigint")
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -242,14 +254,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
     copies = materialize(copies, "distinct_vectors")
-    width = copies.agg(F.max(F.size("embedding"))).first()[0]
+    width, n_distinct = copies.agg(F.max(F.size("embedding")), F.count("*")).first()
     if width is None:
         return vectors.select(
             "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
         )
     eps = float(np.sqrt(2 - 2 * threshold))
-    blocks = _sorted_blocks(copies, principal_axes(copies, width), eps)
-    links = materialize(_links(blocks, threshold), "vector_links")
+    axes = principal_axes(copies, width)
+    size = max(BLOCK, min(-(-n_distinct // BLOCKS), BLOCK_BYTES // (8 * width)))
+    placed, boxes = _sorted_blocks(copies, axes, eps, size)
+    links = materialize(_links(placed, boxes, axes, threshold), "vector_links")
     components = connected_components(links.select("vec_id", "other"))
     counted = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     classes = (

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+from cellpulse.llm import vector_dedup
 from cellpulse.llm.near_duplicates import banded_distance, near_duplicate_classes
 from cellpulse.llm.passages import compact_windows, near_duplicate_passages, smallest_ahead
 from cellpulse.llm.substring_removal import remove_repeated
@@ -140,3 +141,22 @@ def test_vector_links(spark):
             reached = set(np.flatnonzero(near[list(reached)].any(axis=0)).tolist())
         links = int(near[r.vec_id].sum()) - 1 if r.vec_id < 302 else 0
         assert (r.n_links, r.component_id, r.kept) == (links, min(reached), min(reached) == r.vec_id)
+
+
+def test_vectors_travel_to_few_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    vectors = np.concatenate([rng.normal(size=(40, 5)).repeat(10, axis=0) + rng.normal(scale=0.1, size=(400, 5)), rng.normal(size=(200, 5))])
+    n_blocks, near_blocks = [], vector_dedup._near_blocks
+    monkeypatch.setattr(vector_dedup, "BLOCK", 8)
+    monkeypatch.setattr(vector_dedup, "PART", 4)
+    monkeypatch.setattr(vector_dedup, "_near_blocks", lambda boxes, eps: n_blocks.append(boxes.count()) or near_blocks(boxes, eps))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r for r in near_duplicate_vectors(rows).collect()}
+    assert n_blocks == [8]
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    smallest = np.arange(len(near))
+    for _ in near:
+        smallest = np.where(near, smallest[None, :], len(near)).min(axis=1)
+    assert [found[k].n_links for k in range(len(near))] == (near.sum(axis=1) - 1).tolist()
+    assert [found[k].component_id for k in range(len(near))] == smallest.tolist()
