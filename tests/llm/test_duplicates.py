@@ -8,8 +8,8 @@ from collections import Counter
 
 import numpy as np
 
-from cellpulse.llm import vector_dedup
-from cellpulse.llm.near_duplicates import banded_distance, near_duplicate_classes
+from cellpulse.llm import near_duplicates, vector_dedup
+from cellpulse.llm.near_duplicates import banded_distance, common_words, near_duplicate_classes
 from cellpulse.llm.passages import compact_windows, near_duplicate_passages, smallest_ahead
 from cellpulse.llm.substring_removal import remove_repeated
 from cellpulse.llm.suffixes import common_prefixes, suffix_array
@@ -63,6 +63,26 @@ def test_pages_that_only_resemble_one_article(spark):
     assert {r.class_id for r in classes} == {0} and len(classes) == 151
 
 
+def test_common_words():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(0, 30, n).astype("<u4") for n in rng.integers(1, 40, 25)]
+    counted = [Counter(t.tolist()) for t in texts]
+    assert common_words(texts[:10], texts[10:]).tolist() == [[(a & b).total() for b in counted[10:]] for a in counted[:10]]
+
+
+def test_texts_that_only_repeat_one_line_are_not_aligned(spark, monkeypatch):
+    # Made-up words: a quarter of every text is its own, the rest is one line again and again.
+    rng = random.Random(11)
+    rows = [(k, " ".join([f"w{rng.randrange(10**9)}" for _ in range(100)] + ["over", "again"] * 150)) for k in range(120)]
+    rows += [(k + 120, text.replace("w", "v", 20)) for k, text in rows[:10]]
+    n_pairs, verified = [], near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", 5000)
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: n_pairs.append(pairs.count()) or verified(pairs, *rest))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {k: k % 120 for k in range(130)}
+    assert sum(n_pairs[1:]) <= 10
+
+
 def test_passages_are_found_and_others_left(odd_docs, no_docs):
     found = near_duplicate_passages(odd_docs).collect()
     assert {frozenset((r.doc_id, r.other_id)) for r in found} >= {frozenset((4, 5))}
