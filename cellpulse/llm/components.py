@@ -10,7 +10,7 @@ folder, which keeps plans short and survives lost executors.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.sinks.workspace import materialize
@@ -26,26 +26,20 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
     stars = materialize(
         links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct(), "links"
     )
+    of_node = Window.partitionBy("node")
     for _ in range(max_rounds):
-        both = stars.union(stars.select("to", "node"))
-        smallest = both.groupBy("node").agg(F.least(F.min("to"), F.first("node")).alias("smallest"))
-        large = (
-            both.where(F.col("to") > F.col("node"))
-            .join(smallest, "node")
-            .select(F.col("to").alias("node"), F.col("smallest").alias("to"))
-            .distinct()
-        )
-        large = materialize(large, "links")
-        smallest = large.groupBy("node").agg(F.min("to").alias("smallest"))
-        joined = large.join(smallest, "node")
-        small = joined.select("node", F.col("smallest").alias("to")).union(
-            joined.where(F.col("to") != F.col("smallest")).select(F.col("to").alias("node"), F.col("smallest").alias("to"))
-        )
-        stars = materialize(small.distinct(), "links")
+        both = stars.union(stars.select("to", "node")).withColumn("least", F.least("node", F.min("to").over(of_node)))
+        large = both.where("to > node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+        # Dealt by node, so that neither removing repeats nor the next minimum moves rows again.
+        large = large.repartition("node").distinct().withColumn("least", F.min("to").over(of_node))
+        ties = F.array(F.struct("node", F.col("least").alias("to")), F.struct(F.col("to").alias("node"), F.col("least").alias("to")))
+        small = large.select(F.inline(ties)).where("node != to")
+        stars = materialize(small.repartition("node").distinct(), "links")
         # Done when no centre is tied to another node and no node has two centres.
-        centres = stars.select(F.col("to").alias("node")).distinct()
-        ties = stars.groupBy("node").count().where("count > 1").select("node")
-        if stars.join(centres, "node", "left_semi").select("node").union(ties).isEmpty():
+        ends = stars.select("node", F.lit(1).alias("ties"), F.lit(0).alias("centre")).union(stars.select("to", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("node").agg(F.sum("ties").alias("ties"), F.max("centre").alias("centre"))
+        if ends.where("ties > 1 or ties = 1 and centre = 1").isEmpty():
+            centres = stars.select(F.col("to").alias("node")).distinct()
             return stars.withColumnRenamed("to", "component").union(centres.select("node", F.col("node").alias("component")))
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 

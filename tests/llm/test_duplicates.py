@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 
 from cellpulse.llm import near_duplicates, vector_dedup
+from cellpulse.llm.components import connected_components, local_components
 from cellpulse.llm.near_duplicates import banded_distance, common_words, near_duplicate_classes
 from cellpulse.llm.passages import compact_windows, near_duplicate_passages, smallest_ahead
 from cellpulse.llm.substring_removal import remove_repeated
@@ -83,6 +84,28 @@ def test_texts_that_only_repeat_one_line_are_not_aligned(spark, monkeypatch):
     assert sum(n_pairs[1:]) <= 10
 
 
+def test_a_line_that_many_texts_repeat_takes_two_rounds(spark, monkeypatch):
+    # Made-up words: 22% of every text is its own, the rest is one line again and again.
+    rng = random.Random(12)
+    rows = [(k, " ".join([f"w{rng.randrange(10**9)}" for _ in range(66)] + ["over", "again"] * 117)) for k in range(500)]
+    rounds, promising = [], near_duplicates._promising
+    monkeypatch.setattr(near_duplicates, "_promising", lambda *given: rounds.append(1) or promising(*given))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {k: k for k in range(500)}
+    assert len(rounds) == 2
+
+
+def test_connected_components(spark):
+    rng = np.random.default_rng(13)
+    a, b = rng.integers(0, 300, (2, 170))
+    a, b = np.concatenate([a, np.arange(300, 379)]), np.concatenate([b, np.arange(301, 380)])  # the last is one long chain
+    linked = set(a[a != b].tolist()) | set(b[a != b].tolist())
+    found = connected_components(spark.createDataFrame(list(zip(a.tolist(), b.tolist())), "a bigint, b bigint")).collect()
+    smallest = local_components(380, a, b)
+    assert sorted((r.node, r.component) for r in found) == [(k, smallest[k]) for k in sorted(linked)]
+    assert smallest[379] == 300
+
+
 def test_passages_are_found_and_others_left(odd_docs, no_docs):
     found = near_duplicate_passages(odd_docs).collect()
     assert {frozenset((r.doc_id, r.other_id)) for r in found} >= {frozenset((4, 5))}
