@@ -11,7 +11,7 @@ import numpy as np
 from cellpulse.llm import near_duplicates, vector_dedup
 from cellpulse.llm.components import connected_components, local_components
 from cellpulse.llm.near_duplicates import banded_distance, common_words, near_duplicate_classes
-from cellpulse.llm.passages import compact_windows, near_duplicate_passages, smallest_ahead
+from cellpulse.llm.passages import compact_windows, near_duplicate_passages, shared_stretches, smallest_ahead
 from cellpulse.llm.substring_removal import remove_repeated
 from cellpulse.llm.suffixes import common_prefixes, suffix_array
 from cellpulse.llm.vector_dedup import near_duplicate_vectors
@@ -154,6 +154,47 @@ def test_passages_around_a_line_that_most_texts_share(spark):
     assert {frozenset((r.doc_id, r.other_id)) for r in found} == {frozenset((k, k + 1)) for k in range(0, 800, 2)}
 
 
+def test_every_text_with_a_like_passage_is_linked(spark):
+    # Made-up words: a line stands in every text. Some texts have more around it in common, with a word replaced.
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    line, rows, groups = words(30), [], []
+    for size in [2] * 40 + [3, 30]:
+        before, after = words(rng.randrange(26)), words(25)
+        groups.append(set(range(len(rows), len(rows) + size)))
+        for k in range(size):
+            passage = before + line + after
+            if k:
+                passage[rng.choice([24, 25, 26])] = words(1)[0]
+            rows.append((len(rows), " ".join(words(rng.randrange(60)) + passage + words(rng.randrange(60)))))
+    rows += [(len(rows) + k, " ".join(words(40) + line + words(40))) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for large_file in (20, 1000):
+        found = near_duplicate_passages(docs, large_file=large_file)
+        classes = {}
+        for r in connected_components(found.select("doc_id", "other_id")).collect():
+            classes.setdefault(r.component, set()).add(r.node)
+        assert sorted(map(sorted, classes.values())) == sorted(map(sorted, groups))
+
+
+def test_repetitive_texts_are_linked(spark):
+    # Made-up texts that say one or a few words over and over.
+    rows = [(1, "with " * 900), (2, "no end " + "with " * 300), (3, "to and fro " * 400), (4, "so " + "to and fro " * 90 + "it went"), (5, "with " * 30)]
+    found = near_duplicate_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(2, 1), (4, 3)}
+    assert {(r.doc_id, r.start, r.n_words) for r in found} >= {(2, 2, 300), (4, 1, 270)}
+
+
+def test_a_word_replaced_in_the_middle_of_a_short_passage():
+    mine, share = np.arange(56), 1.6 / 1.8
+    for at in range(52):
+        others = np.delete(mine, range(at, at + 5))
+        low, end = (at + 5 if at < 6 else 0), (at if at > 45 else 56)
+        found = shared_stretches(mine, others, 46, share)
+        assert found and found[0][0] <= low and found[-1][1] >= end - 1
+    assert shared_stretches(mine, np.delete(mine, range(20, 28)), 46, share) == []
+
+
 def test_repeated_strings_go_everywhere(odd_docs, odd_texts, no_docs):
     length = 200
     texts = {doc_id: (text or "").encode() for doc_id, text, _ in odd_texts}
